@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,17 @@ OBS_CARRY = ("value", "value_text", "missing", "footnote_codes")
 
 
 def _source(spark: SparkSession, path: str, schema, max_files: int) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(path)
+    """A file stream over a table: a folder of Parquet files, or one local file.
+
+    A file stream watches a folder; a table stored as a single local file is
+    streamed from its folder with a file-name filter.
+    """
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" not in local and os.path.isfile(local):
+        folder, name = os.path.split(local)
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
 
 
 def _run(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
