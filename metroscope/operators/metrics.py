@@ -14,9 +14,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metroscope.config import DEFAULT, StudyConfig
-from metroscope.functions.text import METRO_SUFFIX, cents, clean, digits_to_int, scaled_whole
+from metroscope.functions.text import (
+    METRO_SUFFIX,
+    MISSING_MARK,
+    cents,
+    clean,
+    decimal_value,
+    digits_to_int,
+    is_readable_value,
+    scaled_whole,
+)
 from metroscope.operators.series import employment_series, pay_series
-from metroscope.sources import observations as obs
+from metroscope.sources.tables import check_columns
+
+RAW_OBSERVATION_COLUMNS = ("series_id", "year", "period", "value", "footnote_codes")
 
 
 class SeriesValues(NamedTuple):
@@ -39,38 +50,64 @@ def lowest_values(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
     ).select(*key, "value", ((F.col("value") == 0) & F.col("_any_missing")).alias("missing"))
 
 
-def series_values(
+def relevant_rows(
     raw_observations: DataFrame,
     wanted: DataFrame,
     config: StudyConfig = DEFAULT,
     annual_only: bool | Column = False,
-) -> SeriesValues:
-    """De-duplicated observations of the ``wanted`` series in the study years.
-
-    Filters by year (and period) first so the scan prunes row groups, joins to
-    the small series selection (Spark broadcasts it when its size estimate is
-    under the broadcast threshold, else shuffles), then keeps the lowest value
-    per (series, year, period).  ``annual_only`` may be a column expression
-    over ``wanted``'s columns to require period M13 for some series only.
+) -> DataFrame:
+    """Raw observation rows of the ``wanted`` series in the study years, decoded.
+
+    Keeps the raw columns (for reject reports) beside the trimmed id and
+    period, the decoded value and a ``readable`` flag.  The year test runs
+    on the raw column, so it reaches the Parquet scan; the join to the small
+    series selection is broadcast when Spark's size estimate allows, else
+    shuffled.  ``annual_only`` may be a column over ``wanted``'s columns to
+    require period M13 for some series only.
     """
-    load = obs.validate(raw_observations)
-    in_years = F.col("year").between(config.start_year, config.end_year)
-    valid = load.valid.where(in_years)
-    extra = [c for c in wanted.columns if c not in ("series_id",)]
-    joined = valid.join(wanted, "series_id")
+    check_columns(raw_observations, "sm_observations")
+    value_text = clean("value")
+    value = decimal_value(value_text)
+    readable = F.coalesce(is_readable_value(value_text) & value.isNotNull(), F.lit(False))
+    rows = raw_observations.where(F.col("year").between(config.start_year, config.end_year)).select(
+        *[F.col(c) for c in RAW_OBSERVATION_COLUMNS],
+        clean("series_id").alias("_sid"),
+        clean("period").alias("_period"),
+        value_text.alias("_value_text"),
+        value.alias("_value"),
+        readable.alias("readable"),
+    )
+    joined = rows.join(wanted.withColumnRenamed("series_id", "_sid"), "_sid")
     annual = F.lit(annual_only) if isinstance(annual_only, bool) else annual_only
-    joined = joined.where(~annual | (F.col("period") == "M13"))
-    values = lowest_values(joined, key=("series_id", *extra, "year", "period"))
-    rejects = (
-        load.quarantine.where(in_years)
-        .withColumn("_sid", clean("series_id"))
-        .join(wanted.withColumnRenamed("series_id", "_sid"), "_sid")
-        .where(~annual | (clean("period") == "M13"))
-        .select(*load.quarantine.columns)
+    return joined.where(~annual | (F.col("_period") == "M13"))
+
+
+def values_and_rejects(relevant: DataFrame, extra: list[str]) -> SeriesValues:
+    """Split :func:`relevant_rows` output into de-duplicated values and rejects."""
+    valid = relevant.where("readable").select(
+        F.col("_sid").alias("series_id"),
+        *extra,
+        F.col("year").cast("int").alias("year"),
+        F.col("_period").alias("period"),
+        F.col("_value").alias("value"),
+        (F.col("_value_text") == MISSING_MARK).alias("missing"),
     )
+    values = lowest_values(valid, key=("series_id", *extra, "year", "period"))
+    rejects = relevant.where(~F.col("readable")).select(*RAW_OBSERVATION_COLUMNS)
     return SeriesValues(values, rejects)
 
 
+def series_values(
+    raw_observations: DataFrame,
+    wanted: DataFrame,
+    config: StudyConfig = DEFAULT,
+    annual_only: bool | Column = False,
+) -> SeriesValues:
+    """De-duplicated observations of the ``wanted`` series, and their rejects."""
+    extra = [c for c in wanted.columns if c != "series_id"]
+    return values_and_rejects(relevant_rows(raw_observations, wanted, config, annual_only), extra)
+
+
 def study_series(series: DataFrame, config: StudyConfig = DEFAULT) -> DataFrame:
     """Employment and pay series in one selection, tagged by ``metric``."""
     emp = employment_series(series, config).select(
@@ -83,6 +120,16 @@ def study_series(series: DataFrame, config: StudyConfig = DEFAULT) -> DataFrame:
     return emp.unionByName(pay)
 
 
+STUDY_EXTRA = ["area_code", "supersector_code", "metric"]
+
+
+def study_rows(series: DataFrame, raw_observations: DataFrame, config: StudyConfig = DEFAULT) -> DataFrame:
+    """Relevant raw rows of both the employment and the pay series, in one pass."""
+    return relevant_rows(
+        raw_observations, study_series(series, config), config, annual_only=F.col("metric") == "pay"
+    )
+
+
 def study_values(
     series: DataFrame, raw_observations: DataFrame, config: StudyConfig = DEFAULT
 ) -> SeriesValues:
@@ -91,9 +138,7 @@ def study_values(
     The observation table is by far the largest input; reading it once and
     splitting by ``metric`` afterwards halves the scan and the shuffle.
     """
-    return series_values(
-        raw_observations, study_series(series, config), config, annual_only=F.col("metric") == "pay"
-    )
+    return values_and_rejects(study_rows(series, raw_observations, config), STUDY_EXTRA)
 
 
 def employment_from(values: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@
 
 Steps run in order: employment, housing, population, median pay, panel,
 models.  Each step first stores its base metric, then derives its reports
-from the stored table, so the large observation scan happens once per metric
-and report plans stay short.  When a step has written all of its outputs it
+from the stored table, so report plans stay short.  The observation table,
+by far the largest input, is read once: the employment step stores the rows
+of every series the study uses, and the pay step reads that compact table.  When a step has written all of its outputs it
 writes a marker table ``_steps/<step>``; a resumed run skips steps whose
 marker exists and redoes the others, replacing their partial outputs.
 """
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metroscope.config import DEFAULT, StudyConfig
-from metroscope.operators import growth as g
+from metroscope.operators import metrics as m
 from metroscope.operators.reshape import collect_series, regroup_by_year
 from metroscope.plans import metrics as pm
 from metroscope.plans import reports as pr
@@ -25,7 +26,9 @@ from metroscope.plans.loads import load_area_selection
 from metroscope.plans.models import holdout_predictions, report_fits, two_feature_fit
 from metroscope.operators.panel import build_panel
 from metroscope.session import fresh_folder
+from metroscope.sources import catalog
 from metroscope.sources.sinks import exists, read_panel_csv, read_table_at, write_panel_csv, write_table
+from metroscope.sources.tables import read_table
 
 STEPS = ("employment", "housing", "population", "median_pay", "panel", "models")
 
@@ -72,10 +75,21 @@ def _ranking_outputs(run: StudyRun, step: str, metric: DataFrame, value: str,
         run.write(step, f"{step}/selected", selected, order_by=order)
 
 
+def _study_values(run: StudyRun, metric: str):
+    """Values and rejects of one metric from the stored relevant rows."""
+    rel = run.read("observations/relevant").where(F.col("metric") == metric)
+    return m.values_and_rejects(rel, m.STUDY_EXTRA)
+
+
 def step_employment(run: StudyRun) -> None:
-    sv = pm.employment_values(run.spark, run.data_dir, run.config)
+    # One pass over the observation table keeps the rows of every series the
+    # study uses; employment and pay (and their rejects) read this compact table.
+    series = catalog.series_catalog(read_table(run.spark, run.data_dir, "sm_series"))
+    raw = read_table(run.spark, run.data_dir, "sm_observations")
+    run.write("employment", "observations/relevant", m.study_rows(series, raw, run.config))
+    sv = _study_values(run, "employment")
     run.write("employment", "employment/rejects", sv.rejects)
-    run.write("employment", "employment/all", sv.values, order_by=["area_code", "year"])
+    run.write("employment", "employment/all", m.employment_from(sv.values), order_by=["area_code", "year"])
     emp = run.read("employment/all")
     run.write("employment", "employment/area_series",
               collect_series(emp, ("area_code",), ("year", "employment")), order_by=["area_code"])
@@ -97,9 +111,9 @@ def step_population(run: StudyRun) -> None:
 
 
 def step_median_pay(run: StudyRun) -> None:
-    sv = pm.pay_values(run.spark, run.data_dir, run.config)
+    sv = _study_values(run, "pay")
     run.write("median_pay", "median_pay/rejects", sv.rejects)
-    med = pm.median_hourly_pay(run.spark, run.data_dir, run.config)
+    med = m.median_pay(sv.values).select("area_code", "year", "median_pay")
     run.write("median_pay", "median_pay/all", med, order_by=["area_code", "year"])
 
 

@@ -39,13 +39,13 @@ def upsert_observations(
 ) -> DataFrame:
     """Merge the whole observation table into a store, ``batches`` slices at a time.
 
-    Rows are assigned to slices by a hash of the row, so each slice is an
-    even share of the table; loading in slices bounds the size of each merge.
-    Returns the stored table.
+    Slices follow the store's year partitions (year modulo ``batches``), so
+    each merge writes its own partitions and never rewrites another slice's;
+    loading in slices bounds the size of each merge.  Returns the stored table.
     """
     root = root or fresh_folder(spark, "observations")
     raw = read_table(spark, data_dir, "sm_observations")
-    slice_of = F.pmod(F.xxhash64(*raw.columns), F.lit(batches))
+    slice_of = F.pmod(F.col("year"), F.lit(batches))
     for b in range(batches):
         merge_observations(spark, root, raw.where(slice_of == b), str(b))
     return observation_store(spark, root).read().select(*obs.VALID_COLUMNS)
