@@ -24,7 +24,7 @@ from metroscope.functions.text import (
     is_readable_value,
     scaled_whole,
 )
-from metroscope.operators.series import employment_series, pay_series
+from metroscope.operators.series import employment_series, pay_series, year_range
 from metroscope.sources.tables import check_columns
 
 RAW_OBSERVATION_COLUMNS = ("series_id", "year", "period", "value", "footnote_codes")
@@ -69,7 +69,7 @@ def relevant_rows(
     value_text = clean("value")
     value = decimal_value(value_text)
     readable = F.coalesce(is_readable_value(value_text) & value.isNotNull(), F.lit(False))
-    rows = raw_observations.where(F.col("year").between(config.start_year, config.end_year)).select(
+    rows = year_range(raw_observations, config.start_year, config.end_year).select(
         *[F.col(c) for c in RAW_OBSERVATION_COLUMNS],
         clean("series_id").alias("_sid"),
         clean("period").alias("_period"),

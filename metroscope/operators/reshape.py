@@ -27,3 +27,11 @@ def regroup_by_year(
     """Transpose to one row per ``keys`` (e.g. side, year), listing ``fields``
     structs ordered by their first field."""
     return collect_series(df, keys, fields, out)
+
+
+def explode_series(df: DataFrame, keys: Sequence[str], values: str, start_year: int, out: str = "value") -> DataFrame:
+    """Turn a positional series (array, slot 0 = ``start_year``) into
+    (keys, year, value) rows."""
+    return df.select(*keys, F.posexplode(values).alias("_pos", out)).select(
+        *keys, (F.col("_pos") + F.lit(start_year)).cast("int").alias("year"), out
+    )

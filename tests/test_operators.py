@@ -307,3 +307,19 @@ def test_results_ignore_partitioning(spark):
     for r in prod.collect():
         assert (r.p - 1) * 100 == pytest.approx(totals[r.area_code], rel=1e-9, abs=1e-9)
     assert not math.isnan(sum(totals.values()))
+
+
+def test_row_filters_and_positional_series(spark):
+    from metroscope.operators.reshape import explode_series
+    from metroscope.operators.series import annual_rows, exclude_areas, year_range
+
+    df = spark.createDataFrame(
+        [(2009, "M13", 41980), (2010, " M13", 10010), (2017, "M01", 10010), (2018, "M13", 10010)],
+        "year int, period string, area_code int",
+    )
+    assert sorted(r.year for r in year_range(df, 2010, 2017).collect()) == [2010, 2017]
+    assert sorted(r.year for r in annual_rows(df).collect()) == [2009, 2010, 2018]
+    assert {r.area_code for r in exclude_areas(df, [41980]).collect()} == {10010}
+    arr = spark.createDataFrame([(1, [5, 6, 7])], "area_code int, v array<int>")
+    got = explode_series(arr, ["area_code"], "v", 2010).collect()
+    assert [(r.year, r.value) for r in got] == [(2010, 5), (2011, 6), (2012, 7)]
