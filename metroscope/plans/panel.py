@@ -110,3 +110,46 @@ def metric_coverage_audit(spark: SparkSession, data_dir: str, config: StudyConfi
     return counts.where(F.greatest(*[F.col(c) for c in metric_cols]) > 0).select(
         "area_code", *[name for name, _ in sources]
     )
+
+
+# Hours in a full-time working year, used to turn hourly pay into annual pay.
+FULL_TIME_HOURS = 2080
+
+
+def housing_affordability(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT) -> DataFrame:
+    """Home value in years of full-time pay at the metro's median hourly rate.
+
+    ``price_to_pay`` = median_single_home / (median_hourly_income * 2080),
+    null when pay is 0; ``yearly_change_pct`` is its growth since the metro's
+    previous panel year (0.0 in the first, null from a zero base).
+    """
+    from metroscope.operators.growth import yearly_growth
+
+    p = metrics_panel(spark, data_dir, config)
+    annual_pay = F.col("median_hourly_income") * F.lit(float(FULL_TIME_HOURS))
+    ratio = F.when(annual_pay != 0, F.col("median_single_home") / annual_pay)
+    rows = p.select("metro_code", "year", ratio.alias("price_to_pay"))
+    return yearly_growth(rows, keys=("metro_code",), value="price_to_pay", out="yearly_change_pct")
+
+
+def jobs_population_growth_gap(
+    spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT
+) -> DataFrame:
+    """Per metro, total job growth minus total population growth over its panel years.
+
+    Both growths run from the metro's first to its last panel year, so they
+    cover the same span.  A positive gap means jobs grew faster than people.
+    """
+    from metroscope.operators.growth import total_growth
+
+    p = metrics_panel(spark, data_dir, config)
+    jobs = total_growth(p, keys=("metro_code",), value="total_employment").select(
+        "metro_code", "first_year", "last_year", F.col("total_growth_pct").alias("employment_growth_pct")
+    )
+    people = total_growth(p, keys=("metro_code",), value="total_population").select(
+        "metro_code", F.col("total_growth_pct").alias("population_growth_pct")
+    )
+    both = jobs.join(people, "metro_code")
+    return both.withColumn(
+        "gap_pct", F.col("employment_growth_pct") - F.col("population_growth_pct")
+    )
