@@ -93,20 +93,6 @@ def rank_growth(
     )
 
 
-def ranked_sides(ranked: DataFrame, n: int) -> DataFrame:
-    """The ``n`` fastest ('top') and ``n`` slowest ('bottom') rows, with side and rank.
-
-    An area can be on both sides when there are fewer than 2n areas.
-    """
-    top = ranked.where(F.col("rank_top") <= n).select(
-        F.lit("top").alias("side"), F.col("rank_top").alias("rank"), "*"
-    )
-    bottom = ranked.where(F.col("rank_bottom") <= n).select(
-        F.lit("bottom").alias("side"), F.col("rank_bottom").alias("rank"), "*"
-    )
-    return top.unionByName(bottom).drop("rank_top", "rank_bottom")
-
-
 def top_bottom(
     totals: DataFrame,
     n: int,

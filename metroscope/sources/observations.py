@@ -78,19 +78,28 @@ def load(raw: DataFrame) -> DataFrame:
 
 
 def load_counts(raw: DataFrame) -> DataFrame:
-    """Counts of one load: rows read, quarantined, kept, and merged as repeats.
+    """Counts of one load: rows read, quarantined, valid, kept, and merged away as repeats.
 
-    Returned long-form (``measure``, ``rows``) so each count is its own
-    aggregation and no join is needed to line them up.
+    One pass: rows are first reduced per trimmed key (combined map-side, so
+    a key repeated very many times costs one row per task), then totalled.
+    Returned long-form as (measure, rows).
     """
-    load = validate(raw)
-    read = raw.agg(F.count(F.lit(1)).alias("rows"))
-    quarantined = load.quarantine.agg(F.count(F.lit(1)).alias("rows"))
-    valid = load.valid.agg(F.count(F.lit(1)).alias("rows"))
-    kept = keep_lowest(load.valid).agg(F.count(F.lit(1)).alias("rows"))
-    parts = [("read", read), ("quarantined", quarantined), ("valid", valid), ("kept", kept)]
-    out = None
-    for name, df in parts:
-        df = df.select(F.lit(name).alias("measure"), "rows")
-        out = df if out is None else out.unionByName(df)
-    return out
+    check_columns(raw, "sm_observations")
+    value_text = clean("value")
+    readable = F.coalesce(
+        is_readable_value(value_text) & decimal_value(value_text).isNotNull(), F.lit(False)
+    )
+    per_key = raw.groupBy(
+        clean("series_id").alias("series_id"), "year", clean("period").alias("period")
+    ).agg(F.count(F.lit(1)).alias("rows"), F.sum(readable.cast("long")).alias("valid"))
+    totals = per_key.agg(
+        F.sum("rows").alias("read"),
+        F.sum(F.col("rows") - F.col("valid")).alias("quarantined"),
+        F.sum("valid").alias("valid"),
+        F.sum((F.col("valid") > 0).cast("long")).alias("kept"),
+    ).withColumn("merged", F.col("valid") - F.col("kept"))
+    stacked = F.explode(F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.coalesce(F.col(m), F.lit(0)).cast("long").alias("rows"))
+        for m in ("read", "quarantined", "valid", "kept", "merged")
+    ])).alias("_m")
+    return totals.select(stacked).select("_m.measure", "_m.rows")

@@ -91,7 +91,3 @@ def replace_partitions(
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
-
-
-def partition_values(df: DataFrame, column: str) -> DataFrame:
-    return df.select(F.col(column)).distinct()

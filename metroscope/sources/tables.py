@@ -99,16 +99,3 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read one raw table from ``data_dir`` and check its columns."""
     df = spark.read.parquet(table_path(data_dir, table))
     return check_columns(df, table)
-
-
-class StudyTables:
-    """Lazy access to the raw tables of one input folder."""
-
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
-        self.data_dir = data_dir
-
-    def __getattr__(self, table: str) -> DataFrame:
-        if table not in RAW_COLUMNS:
-            raise AttributeError(table)
-        return read_table(self.spark, self.data_dir, table)

@@ -323,3 +323,19 @@ def test_row_filters_and_positional_series(spark):
     arr = spark.createDataFrame([(1, [5, 6, 7])], "area_code int, v array<int>")
     got = explode_series(arr, ["area_code"], "v", 2010).collect()
     assert [(r.year, r.value) for r in got] == [(2010, 5), (2011, 6), (2012, 7)]
+
+
+def test_load_counts(spark):
+    raw = spark.createDataFrame(
+        [
+            ("E1", 2010, "M01", "1.0", None),
+            ("E1 ", 2010, "M01", "1.0", None),
+            ("E1", 2010, "M01", "0.9", "R"),
+            ("E1", 2010, "M02", "(NA)", None),
+            ("E1", 2010, "M03", "-", None),
+        ],
+        OBS_SCHEMA,
+    )
+    counts = {r.measure: r.rows for r in obs.load_counts(raw).collect()}
+    assert counts == {"read": 5, "quarantined": 1, "valid": 4, "kept": 2, "merged": 2}
+    assert obs.load(raw).count() == counts["kept"]
