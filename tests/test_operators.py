@@ -339,3 +339,22 @@ def test_load_counts(spark):
     counts = {r.measure: r.rows for r in obs.load_counts(raw).collect()}
     assert counts == {"read": 5, "quarantined": 1, "valid": 4, "kept": 2, "merged": 2}
     assert obs.load(raw).count() == counts["kept"]
+
+
+def test_ridge_two_features_degenerate(spark):
+    def fit(x1, x2, y):
+        df = spark.createDataFrame(
+            [(float(a), float(b), float(c)) for a, b, c in zip(x1, x2, y)], "x1 double, x2 double, y double"
+        )
+        return df.agg(*ridge.two_feature_moments("x1", "x2", "y")).select(*ridge.two_feature_fit(0.3)).first()
+
+    const_y = fit(X, X2, [3] * 8)
+    assert (const_y.coef_1, const_y.coef_2, const_y.r2, const_y.rmse, const_y.intercept) == (0.0, 0.0, None, 0.0, 3.0)
+    const_x1 = fit([4] * 8, X, Y)
+    alone = _fit_one(spark, X, Y)
+    assert const_x1.coef_1 == 0.0
+    assert const_x1.coef_2 == pytest.approx(alone.coefficient, rel=1e-12)
+    assert const_x1.r2 == pytest.approx(alone.r2, rel=1e-12)
+    empty = spark.createDataFrame([], "x1 double, x2 double, y double")
+    e = empty.agg(*ridge.two_feature_moments("x1", "x2", "y")).select(*ridge.two_feature_fit(0.3)).first()
+    assert e.n == 0 and e.coef_1 is None and e.r2 is None and e.rmse is None
