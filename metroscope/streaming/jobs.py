@@ -57,7 +57,7 @@ def stream_observation_dedup(
     data_dir: str,
     root: str | None = None,
     source_path: str | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 1000,
 ) -> DataFrame:
     """Validated, de-duplicated observation table built from the raw stream.
 
@@ -128,7 +128,7 @@ def stream_annual_employment(
     data_dir: str,
     root: str | None = None,
     source_path: str | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 1000,
     config: StudyConfig = DEFAULT,
 ) -> DataFrame:
     """Annual employment kept current as observation rows stream in.
@@ -154,7 +154,7 @@ def stream_median_pay(
     data_dir: str,
     root: str | None = None,
     source_path: str | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 1000,
     config: StudyConfig = DEFAULT,
 ) -> DataFrame:
     """Median hourly pay per metro and year kept current as annual pay rows stream in."""
@@ -174,7 +174,7 @@ def stream_june_home_value(
     data_dir: str,
     root: str | None = None,
     source_path: str | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 1000,
     config: StudyConfig = DEFAULT,
 ) -> DataFrame:
     """June home values per complete metro, kept current as home value rows stream in.

@@ -54,11 +54,11 @@ def test_stream_employment_and_pay_with_restart(spark, small, tmp_path):
     staged = str(tmp_path / "staged")
     root = str(tmp_path / "emp")
     _stage(spark, paths, staged, 2)
-    jobs.stream_annual_employment(spark, small, root=root, source_path=_files_dir(staged))
+    jobs.stream_annual_employment(spark, small, root=root, source_path=_files_dir(staged), max_files_per_trigger=1)
     _stage(spark, paths, staged, 4)
-    out = jobs.stream_annual_employment(spark, small, root=root, source_path=_files_dir(staged))
+    out = jobs.stream_annual_employment(spark, small, root=root, source_path=_files_dir(staged), max_files_per_trigger=1)
     assert _sorted(out.select("area_code", "year", "employment")) == _sorted(metrics.annual_employment(spark, small))
-    pay = jobs.stream_median_pay(spark, small, root=str(tmp_path / "pay"), source_path=_files_dir(staged))
+    pay = jobs.stream_median_pay(spark, small, root=str(tmp_path / "pay"), source_path=_files_dir(staged), max_files_per_trigger=1)
     assert _sorted(pay) == _sorted(metrics.median_hourly_pay(spark, small))
 
 
@@ -66,7 +66,7 @@ def test_stream_observation_dedup(spark, small, tmp_path):
     paths = _split_into_files(spark, small, "sm_observations", str(tmp_path / "src"), 3, "year")
     staged = str(tmp_path / "staged")
     _stage(spark, paths, staged, 3)
-    out = jobs.stream_observation_dedup(spark, small, root=str(tmp_path / "obs"), source_path=_files_dir(staged))
+    out = jobs.stream_observation_dedup(spark, small, root=str(tmp_path / "obs"), source_path=_files_dir(staged), max_files_per_trigger=1)
     assert _sorted(out) == _sorted(loads.load_observations(spark, small))
 
 
@@ -74,5 +74,5 @@ def test_stream_june_home_value(spark, small, tmp_path):
     paths = _split_into_files(spark, small, "home_values", str(tmp_path / "src"), 3, "date")
     staged = str(tmp_path / "staged")
     _stage(spark, paths, staged, 3)
-    out = jobs.stream_june_home_value(spark, small, root=str(tmp_path / "home"), source_path=_files_dir(staged))
+    out = jobs.stream_june_home_value(spark, small, root=str(tmp_path / "home"), source_path=_files_dir(staged), max_files_per_trigger=1)
     assert _sorted(out) == _sorted(metrics.june_home_value(spark, small))
