@@ -16,6 +16,7 @@ from metroscope.functions.hashing import split_bucket
 from metroscope.operators import ridge
 from metroscope.operators.panel import rescale, slice_memberships, slice_names
 from metroscope.plans.panel import metrics_panel
+from metroscope.session import cut_lineage
 
 FIT_OUT = ("label", "feature", "n", "coefficient", "intercept", "r2", "rmse")
 
@@ -136,9 +137,12 @@ def population_two_feature_fit(spark: SparkSession, data_dir: str, config: Study
 def holdout_predictions(panel: DataFrame, config: StudyConfig = DEFAULT) -> DataFrame:
     """Actual and predicted population of the holdout rows.
 
-    The one-row model is attached to each holdout row by a broadcast join on
-    a constant key (its size is one row).
+    The panel (one row per metro and year) is materialised once in the
+    checkpoint folder, as both the fit and the holdout rows read it.  The
+    one-row model is attached to each holdout row by a broadcast join on a
+    constant key (its size is one row).
     """
+    panel = cut_lineage(panel)
     model = two_feature_fit(panel, config).select(
         F.lit(1).alias("_k"), "intercept", "coef_employment", "coef_pay"
     )

@@ -88,27 +88,31 @@ def cross_metric_correlation_by_year(
 def metric_coverage_audit(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT) -> DataFrame:
     """Per area, study years present in each metric and in the panel.
 
-    All five inputs are stacked and counted in one grouped aggregation.
+    The four metrics are stacked as (area, year, measure) rows - employment
+    and pay from one observation pass - and reduced twice: per (area, year),
+    which measures are present (a panel row is one with all four, as in the
+    panel's inner join), then per area, the counts.  One scan of each input,
+    no joins.
     """
-    sources = [
-        ("employment_years", annual_employment(spark, data_dir, config).select("area_code", "year")),
-        ("home_value_years", june_home_value(spark, data_dir, config).select("area_code", "year")),
-        ("population_years", population_metric(spark, data_dir, config).select("area_code", "year")),
-        ("pay_years", median_hourly_pay(spark, data_dir, config).select("area_code", "year")),
-        ("panel_years", metrics_panel(spark, data_dir, config).select(
-            F.col("metro_code").alias("area_code"), "year")),
-    ]
-    stacked = None
-    for name, df in sources:
-        part = df.select("area_code", F.lit(name).alias("source"))
-        stacked = part if stacked is None else stacked.unionByName(part)
-    counts = stacked.groupBy("area_code").agg(
-        *[F.sum(F.when(F.col("source") == name, 1).otherwise(0)).cast("int").alias(name)
-          for name, _ in sources]
+    emp_pay = employment_and_pay(spark, data_dir, config)
+    measure = F.explode(F.filter(F.array(
+        F.when(F.col("employment").isNotNull(), F.lit("employment")),
+        F.when(F.col("median_pay").isNotNull(), F.lit("pay")),
+    ), lambda t: t.isNotNull())).alias("measure")
+    stacked = (
+        emp_pay.select("area_code", "year", measure)
+        .unionByName(june_home_value(spark, data_dir, config).select(
+            "area_code", "year", F.lit("home_value").alias("measure")))
+        .unionByName(population_metric(spark, data_dir, config).select(
+            "area_code", "year", F.lit("population").alias("measure")))
     )
-    metric_cols = [name for name, _ in sources if name != "panel_years"]
-    return counts.where(F.greatest(*[F.col(c) for c in metric_cols]) > 0).select(
-        "area_code", *[name for name, _ in sources]
+    names = ["employment", "home_value", "population", "pay"]
+    per_year = stacked.groupBy("area_code", "year").agg(
+        *[F.max((F.col("measure") == n).cast("int")).alias(n) for n in names]
+    ).withColumn("panel", F.least(*[F.col(n) for n in names]))
+    return per_year.groupBy("area_code").agg(
+        *[F.sum(n).cast("int").alias(f"{n}_years") for n in names],
+        F.sum("panel").cast("int").alias("panel_years"),
     )
 
 

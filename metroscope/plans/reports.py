@@ -23,6 +23,7 @@ from metroscope.plans.metrics import (
     june_home_value,
     population_with_names,
 )
+from metroscope.session import cut_lineage
 from metroscope.sources.tables import read_table
 
 REPORT_COLUMNS = ("side", "rank", "area_code", "label", "total_growth_pct")
@@ -52,6 +53,16 @@ def population_names(pop: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- ranking
 
 
+def _once(metric: DataFrame) -> DataFrame:
+    """Materialise a yearly metric that a report reads in several branches.
+
+    The metric holds one row per area and year, so it is small; storing it in
+    the checkpoint folder means the raw inputs behind it are read once rather
+    than once per branch (top list, bottom list, yearly rows).
+    """
+    return cut_lineage(metric)
+
+
 def _ranked(metric: DataFrame, value: str, names: DataFrame, config: StudyConfig) -> DataFrame:
     totals = g.total_growth(metric, value=value)
     sides = g.top_bottom(totals, config.top_n)
@@ -91,13 +102,13 @@ def employment_report(spark: SparkSession, data_dir: str, config: StudyConfig =
     Areas are ranked before names are attached, so a ranked area missing from
     the area catalog drops and a side can hold fewer than ``n`` rows.
     """
-    emp = employment_values(spark, data_dir, config).values
+    emp = _once(employment_values(spark, data_dir, config).values)
     return _ranked(emp, "employment", employment_names(spark, data_dir), config)
 
 
 def employment_ranked_yearly(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT) -> DataFrame:
     """Yearly employment with yearly and cumulative growth of the ranked areas."""
-    emp = employment_values(spark, data_dir, config).values
+    emp = _once(employment_values(spark, data_dir, config).values)
     report = _ranked(emp, "employment", employment_names(spark, data_dir), config)
     return _ranked_yearly(report, emp, "employment", True).select(
         "side", "rank", "area_code", "label", "year", "employment",
@@ -132,12 +143,12 @@ def employment_selected_report(spark: SparkSession, data_dir: str, config: Study
 
 def housing_report(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT) -> DataFrame:
     """Five fastest- and slowest-rising June home values among complete metros."""
-    home = june_home_value(spark, data_dir, config)
+    home = _once(june_home_value(spark, data_dir, config))
     return _ranked(home, "home_value", housing_names(spark, data_dir), config)
 
 
 def housing_ranked_yearly(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT) -> DataFrame:
-    home = june_home_value(spark, data_dir, config)
+    home = _once(june_home_value(spark, data_dir, config))
     report = _ranked(home, "home_value", housing_names(spark, data_dir), config)
     return _ranked_yearly(report, home, "home_value", False).select(
         "side", "rank", "area_code", "label", "year", "home_value", "yearly_growth_pct"
@@ -157,12 +168,12 @@ def housing_selected_report(spark: SparkSession, data_dir: str, config: StudyCon
 
 def population_report(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT) -> DataFrame:
     """Five fastest- and slowest-growing metro populations."""
-    pop = population_with_names(spark, data_dir, config)
+    pop = _once(population_with_names(spark, data_dir, config))
     return _ranked(pop.drop("area_name"), "population", population_names(pop), config)
 
 
 def population_ranked_yearly(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT) -> DataFrame:
-    pop = population_with_names(spark, data_dir, config)
+    pop = _once(population_with_names(spark, data_dir, config))
     metric = pop.drop("area_name")
     report = _ranked(metric, "population", population_names(pop), config)
     return _ranked_yearly(report, metric, "population", False).select(
