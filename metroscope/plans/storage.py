@@ -6,14 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metroscope.config import DEFAULT, StudyConfig
-from metroscope.plans.metrics import (
-    annual_employment,
-    june_home_value,
-    median_hourly_pay,
-    population_metric,
-)
+from metroscope.plans.metrics import employment_and_pay, june_home_value, population_metric
 from metroscope.plans.panel import metrics_panel
-from metroscope.session import fresh_folder
+from metroscope.session import cut_lineage, fresh_folder
 from metroscope.sources.sinks import read_panel_csv, read_table_at, write_panel_csv, write_table
 
 METRIC_VALUES = {
@@ -25,11 +20,18 @@ METRIC_VALUES = {
 
 
 def metric_tables(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT) -> dict[str, DataFrame]:
+    """The four yearly metrics for all areas.
+
+    Employment and pay come from one pass over the observations, materialised
+    once (one row per area and year) so that writing both does not read the
+    observation table twice.
+    """
+    emp_pay = cut_lineage(employment_and_pay(spark, data_dir, config))
     return {
-        "employment": annual_employment(spark, data_dir, config),
+        "employment": emp_pay.where(F.col("employment").isNotNull()).select("area_code", "year", "employment"),
         "home_value": june_home_value(spark, data_dir, config),
         "population": population_metric(spark, data_dir, config),
-        "median_pay": median_hourly_pay(spark, data_dir, config),
+        "median_pay": emp_pay.where(F.col("median_pay").isNotNull()).select("area_code", "year", "median_pay"),
     }
 
 

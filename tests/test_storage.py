@@ -58,10 +58,20 @@ def test_panel_csv_round_trip_refuses_overwrite(spark, small, tmp_path):
 
 
 def test_store_metrics_reads_back_what_was_computed(spark, small, tmp_path):
+    from metroscope.plans import metrics
+
     back = storage.store_metrics(spark, small, out_root=str(tmp_path / "m"))
+    jobs = {
+        "employment": (metrics.annual_employment, "employment"),
+        "home_value": (metrics.june_home_value, "home_value"),
+        "population": (metrics.population_metric, "population"),
+        "median_pay": (metrics.median_hourly_pay, "median_pay"),
+    }
     computed = None
-    for name, df in storage.metric_tables(spark, small).items():
-        part = df.select(F.lit(name).alias("metric"), "area_code", "year", F.col(storage.METRIC_VALUES[name]).cast("long").alias("value"))
+    for name, (job, col) in jobs.items():
+        part = job(spark, small).select(
+            F.lit(name).alias("metric"), "area_code", "year", F.col(col).cast("long").alias("value")
+        )
         computed = part if computed is None else computed.unionByName(part)
     assert _sorted(back) == _sorted(computed)
 
