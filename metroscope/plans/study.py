@@ -215,16 +215,31 @@ def resume_study(
     return _manifest(run, ran, skipped)
 
 
+def outputs_catalog(run: StudyRun) -> DataFrame:
+    """One row per Parquet output written by ``run``: step, output name and
+    row count, counted by reading the stored output back."""
+    parts = [
+        run.read(name).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(step).alias("step"), F.lit(name).alias("output"), "rows"
+        )
+        for step, name, _ in run.written
+        if not name.endswith(".csv")
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def write_reports(
     spark: SparkSession, data_dir: str, out_root: str | None = None, config: StudyConfig = DEFAULT
 ) -> DataFrame:
     """Write every report of the three growth studies (and median pay) as its own output.
 
     Refuses to overwrite: every output is written with ``errorifexists``.
-    Returns one row per output with its path.
+    Returns one row per output with the number of rows stored.
     """
     run = StudyRun(spark, data_dir, out_root or fresh_folder(spark, "reports"), config)
     for step in ("employment", "housing", "population", "median_pay"):
         STEP_FUNCTIONS[step](run)
-    rows = [(s, n, p) for s, n, p in run.written]
-    return spark.createDataFrame(rows, "step string, output string, path string")
+    return outputs_catalog(run)
