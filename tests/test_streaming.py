@@ -1,6 +1,10 @@
 """Streaming jobs end equal to their batch counterparts, whatever the batching,
 and a stopped job resumes from its checkpoint without losing or repeating rows."""
 
+import glob
+import os
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,67 +16,59 @@ def _sorted(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def _split_into_files(spark, data_dir, table, folder, parts, order_col):
-    """Write a table as ``parts`` files; later files hold earlier years (late rows)."""
-    raw = spark.read.parquet(f"{data_dir}/{table}.parquet")
-    bucket = F.pmod(F.xxhash64(*raw.columns), F.lit(parts))
-    paths = []
-    for b in range(parts):
-        path = f"{folder}/part-{b}"
-        raw.where(bucket == b).orderBy(F.desc(order_col)).coalesce(1).write.parquet(path)
-        paths.append(path)
-    return paths
-
-
-def _stage(spark, paths, stream_dir, upto):
-    for i, p in enumerate(paths[:upto]):
-        spark.read.parquet(p).coalesce(1).write.mode("overwrite").parquet(f"{stream_dir}/batch-{i}")
-
-
 @pytest.fixture(scope="module")
 def small(data_root):
     return f"{data_root}/sf0.001"
 
 
-def _files_dir(root):
-    import glob
-    import os
-    import shutil
+def _parts(spark, data_dir, table, folder, n, newest_first):
+    """Split a table into ``n`` single-file parts; rows inside a part are in
+    descending ``newest_first`` order, and later parts repeat no row."""
+    raw = spark.read.parquet(f"{data_dir}/{table}.parquet")
+    bucket = F.pmod(F.xxhash64(*raw.columns), F.lit(n))
+    files = []
+    for b in range(n):
+        out = f"{folder}/part-{b}"
+        raw.where(bucket == b).orderBy(F.desc(newest_first)).coalesce(1).write.parquet(out)
+        files.append(glob.glob(f"{out}/*.parquet")[0])
+    return files
+
 
-    flat = f"{root}/flat"
-    os.makedirs(flat, exist_ok=True)
-    for d in sorted(glob.glob(f"{root}/batch-*")):
-        for f in glob.glob(f"{d}/*.parquet"):
-            target = f"{flat}/{os.path.basename(d)}.parquet"
-            if not os.path.exists(target):
-                shutil.copy(f, target)
-    return flat
+def _arrive(files, stream_dir):
+    """Make the given part files appear in the folder a stream watches."""
+    os.makedirs(stream_dir, exist_ok=True)
+    for i, f in enumerate(files):
+        target = f"{stream_dir}/batch-{i}.parquet"
+        if not os.path.exists(target):
+            shutil.copy(f, target)
+    return stream_dir
 
 
 def test_stream_employment_and_pay_with_restart(spark, small, tmp_path):
-    paths = _split_into_files(spark, small, "sm_observations", str(tmp_path / "src"), 4, "year")
-    staged = str(tmp_path / "staged")
+    files = _parts(spark, small, "sm_observations", str(tmp_path / "src"), 4, "year")
+    watched = str(tmp_path / "watched")
     root = str(tmp_path / "emp")
-    _stage(spark, paths, staged, 2)
-    jobs.stream_annual_employment(spark, small, root=root, source_path=_files_dir(staged), max_files_per_trigger=1)
-    _stage(spark, paths, staged, 4)
-    out = jobs.stream_annual_employment(spark, small, root=root, source_path=_files_dir(staged), max_files_per_trigger=1)
+    jobs.stream_annual_employment(spark, small, root=root, source_path=_arrive(files[:2], watched),
+                                  max_files_per_trigger=1)
+    out = jobs.stream_annual_employment(spark, small, root=root, source_path=_arrive(files, watched),
+                                        max_files_per_trigger=1)
     assert _sorted(out.select("area_code", "year", "employment")) == _sorted(metrics.annual_employment(spark, small))
-    pay = jobs.stream_median_pay(spark, small, root=str(tmp_path / "pay"), source_path=_files_dir(staged), max_files_per_trigger=1)
+    pay = jobs.stream_median_pay(spark, small, root=str(tmp_path / "pay"), source_path=watched,
+                                 max_files_per_trigger=1)
     assert _sorted(pay) == _sorted(metrics.median_hourly_pay(spark, small))
 
 
 def test_stream_observation_dedup(spark, small, tmp_path):
-    paths = _split_into_files(spark, small, "sm_observations", str(tmp_path / "src"), 3, "year")
-    staged = str(tmp_path / "staged")
-    _stage(spark, paths, staged, 3)
-    out = jobs.stream_observation_dedup(spark, small, root=str(tmp_path / "obs"), source_path=_files_dir(staged), max_files_per_trigger=1)
+    files = _parts(spark, small, "sm_observations", str(tmp_path / "src"), 3, "year")
+    watched = _arrive(files, str(tmp_path / "watched"))
+    out = jobs.stream_observation_dedup(spark, small, root=str(tmp_path / "obs"), source_path=watched,
+                                        max_files_per_trigger=1)
     assert _sorted(out) == _sorted(loads.load_observations(spark, small))
 
 
 def test_stream_june_home_value(spark, small, tmp_path):
-    paths = _split_into_files(spark, small, "home_values", str(tmp_path / "src"), 3, "date")
-    staged = str(tmp_path / "staged")
-    _stage(spark, paths, staged, 3)
-    out = jobs.stream_june_home_value(spark, small, root=str(tmp_path / "home"), source_path=_files_dir(staged), max_files_per_trigger=1)
+    files = _parts(spark, small, "home_values", str(tmp_path / "src"), 3, "date")
+    watched = _arrive(files, str(tmp_path / "watched"))
+    out = jobs.stream_june_home_value(spark, small, root=str(tmp_path / "home"), source_path=watched,
+                                      max_files_per_trigger=1)
     assert _sorted(out) == _sorted(metrics.june_home_value(spark, small))
