@@ -19,8 +19,10 @@ def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, pd.Timestamp):
+        return v.date() if v == v.normalize() else v.to_pydatetime()
     if isinstance(v, float):
         return None if math.isnan(v) else v
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
