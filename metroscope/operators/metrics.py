@@ -222,26 +222,37 @@ def annual_pay(
     return series_values(raw_observations, pay_series(series), config, annual_only=True)
 
 
-def median_pay(pay: DataFrame, keys: tuple[str, ...] = ("area_code", "year")) -> DataFrame:
+def median_pay(
+    pay: DataFrame, keys: tuple[str, ...] = ("area_code", "year"), skip_missing: bool = False
+) -> DataFrame:
     """Median of whole-dollar pay per group; an even count truncates the mean.
 
+    A '-' counts as 0, as published; ``skip_missing`` leaves such values out.
+
     ``percentile`` keeps a value->count map per group and merges partial maps,
     so a metro with very many industry series is combined map-side instead of
     being gathered into one list.
     """
     dollars = F.col("value").cast("long")
+    if skip_missing:
+        pay = pay.where(~F.col("missing"))
     return pay.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("series_count"),
         F.percentile(dollars, 0.5).cast("long").alias("median_pay"),
     )
 
 
-def median_pay_cents(pay: DataFrame, keys: tuple[str, ...] = ("area_code", "year")) -> DataFrame:
+def median_pay_cents(
+    pay: DataFrame, keys: tuple[str, ...] = ("area_code", "year"), skip_missing: bool = False
+) -> DataFrame:
     """Exact median of pay in dollars and cents per group.
 
     Computed on whole cents so the mean of two middle values is exact before
-    the single division back to dollars.
+    the single division back to dollars.  ``skip_missing`` leaves '-' out
+    instead of counting it as 0.
     """
+    if skip_missing:
+        pay = pay.where(~F.col("missing"))
     return pay.groupBy(*keys).agg(
         (F.percentile(cents("value"), 0.5) / F.lit(100.0)).alias("median_pay"),
         F.count(F.lit(1)).alias("series_count"),

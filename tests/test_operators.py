@@ -124,6 +124,14 @@ def test_median_rules(spark):
     assert got == {1: 20, 2: 22}
     cents = {r.area_code: r.median_pay for r in m.median_pay_cents(pay).collect()}
     assert cents == {1: 20.0, 2: 22.5}
+    with_missing = pay.withColumn("missing", F.lit(False)).unionByName(
+        spark.createDataFrame([(1, 2010)], "area_code int, year int").select(
+            "area_code", "year", F.lit(0).cast("decimal(18,4)").alias("value"), F.lit(True).alias("missing")
+        )
+    )
+    counted = {r.area_code: r.median_pay for r in m.median_pay(with_missing).collect()}
+    skipped = {r.area_code: r.median_pay for r in m.median_pay(with_missing, skip_missing=True).collect()}
+    assert counted[1] == 15 and skipped[1] == 20
 
 
 def test_june_snapshot_and_completeness(spark):
