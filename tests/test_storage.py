@@ -89,3 +89,14 @@ def test_study_runs_refuses_rerun_and_resumes(spark, small, tmp_path):
     top = spark.read.parquet(f"{root}/employment/top").collect()
     growth = [r.total_growth_pct for r in top]
     assert growth == sorted(growth, reverse=True)
+
+
+def test_views_answer_sql(spark, small):
+    from metroscope.plans.views import register_views
+
+    names = register_views(spark, small, prefix="t_")
+    assert "t_metrics_panel" in names
+    via_sql = spark.sql("SELECT metro_code, year FROM t_metrics_panel WHERE total_employment > 0")
+    assert _sorted(via_sql) == _sorted(panel.metrics_panel(spark, small).select("metro_code", "year"))
+    fits = spark.sql("SELECT count(*) AS n FROM t_regression_sweep").first().n
+    assert fits == 95
