@@ -2,7 +2,7 @@
 
 Every constant that shapes a result is a field here, so callers can change the
 study window, the ranking size or the model grid without touching code.  The
-defaults reproduce the original study design.
+defaults are the study's standard settings.
 """
 
 from __future__ import annotations

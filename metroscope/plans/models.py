@@ -190,7 +190,7 @@ def iterative_fit(
     moments, then conjugate gradients minimise the standardised ridge
     objective in the features' standard units, where the system is the
     correlation matrix plus lambda/sy on the diagonal.  ``method='mllib'``
-    trains MLlib's L-BFGS ``LinearRegression`` as the original study did;
+    trains MLlib's L-BFGS ``LinearRegression`` with the configured bound;
     on flat objectives its line search can stop early, short of the exact
     optimum.  Training statistics of the returned coefficients come from
     the same moments.

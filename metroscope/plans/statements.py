@@ -13,14 +13,14 @@ from importlib import resources
 PREFIX = "study_prefix"
 
 
-def reference_sql_names() -> list[str]:
+def statement_names() -> list[str]:
     files = resources.files("metroscope.plans")
     return sorted(
         f.name[:-4] for f in files.iterdir() if f.name.endswith(".sql") and f.name[:-4] != PREFIX
     )
 
 
-def reference_sql(name: str) -> str:
+def statement(name: str) -> str:
     files = resources.files("metroscope.plans")
     body = (files / f"{name}.sql").read_text()
     prefix = (files / f"{PREFIX}.sql").read_text()
