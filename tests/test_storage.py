@@ -26,6 +26,8 @@ def test_upsert_observations_in_batches_and_again(spark, small, tmp_path):
     raw = spark.read.parquet(f"{small}/sm_observations.parquet")
     upserts.merge_observations(spark, root, raw.where(F.col("year") == 2012), "again")
     assert _sorted(upserts.observation_store(spark, root).read().select(*stored.columns)) == expected
+    quarantined = spark.read.parquet(f"{root}/quarantine").where(F.col("batch") != "again").drop("batch")
+    assert _sorted(quarantined) == _sorted(loads.observation_quarantine(spark, small))
 
 
 def test_refresh_panel_inserts_updates_deletes(spark, small, tmp_path):

@@ -61,9 +61,11 @@ def test_stream_employment_and_pay_with_restart(spark, small, tmp_path):
 def test_stream_observation_dedup(spark, small, tmp_path):
     files = _parts(spark, small, "sm_observations", str(tmp_path / "src"), 3, "year")
     watched = _arrive(files, str(tmp_path / "watched"))
-    out = jobs.stream_observation_dedup(spark, small, root=str(tmp_path / "obs"), source_path=watched,
-                                        max_files_per_trigger=1)
+    root = str(tmp_path / "obs")
+    out = jobs.stream_observation_dedup(spark, small, root=root, source_path=watched, max_files_per_trigger=1)
     assert _sorted(out) == _sorted(loads.load_observations(spark, small))
+    quarantined = spark.read.parquet(f"{root}/quarantine").drop("batch")
+    assert _sorted(quarantined) == _sorted(loads.observation_quarantine(spark, small))
 
 
 def test_stream_june_home_value(spark, small, tmp_path):
