@@ -5,7 +5,7 @@
     SELECT 'housing', CAST(cbsa_code AS INTEGER), concat(min(cbsa_name), '(', CAST(cbsa_code AS INTEGER), ')')
     FROM names WHERE regexp_full_match(cbsa_code, '[0-9]+') GROUP BY CAST(cbsa_code AS INTEGER), cbsa_code
     UNION ALL
-    SELECT DISTINCT 'population', area_code, concat(area_name, '(', area_code, ')') FROM population
+    SELECT 'population', area_code, concat(min(area_name), '(', area_code, ')') FROM population GROUP BY area_code
 )
 SELECT source, area_code, label,
        coalesce(TRY_CAST(regexp_extract(label, '\(([0-9]+)\)[^()]*$', 1) AS INTEGER), -1) AS code_from_label

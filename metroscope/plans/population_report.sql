@@ -6,4 +6,4 @@
     WHERE metric = 'population' AND rank_bottom <= 5
 )
 SELECT s.side, s.rank, s.area_code, concat(p.area_name, '(', s.area_code, ')') AS label, s.total_growth_pct
-FROM sides s JOIN (SELECT DISTINCT area_code, area_name FROM population) p ON p.area_code = s.area_code
+FROM sides s JOIN (SELECT area_code, min(area_name) AS area_name FROM population GROUP BY 1) p ON p.area_code = s.area_code

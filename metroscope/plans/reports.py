@@ -47,7 +47,8 @@ def housing_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def population_names(pop: DataFrame) -> DataFrame:
-    return pop.select("area_code", "area_name").distinct()
+    """One display name per metro code (the lowest, should two rows share a code)."""
+    return pop.groupBy("area_code").agg(F.min("area_name").alias("area_name"))
 
 
 # ---------------------------------------------------------------- ranking
