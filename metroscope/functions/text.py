@@ -18,6 +18,7 @@ METRO_SUFFIX = " Metro Area"
 
 
 def col_(c: str | Column) -> Column:
+    """A column from a name or an existing column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -38,6 +39,7 @@ def digits_to_int(c: str | Column) -> Column:
 
 
 def is_decimal_text(c: str | Column) -> Column:
+    """True when the text is a plain decimal number (sign, digits, at most one point)."""
     return col_(c).rlike(DECIMAL_PATTERN)
 
 

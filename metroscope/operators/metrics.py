@@ -273,6 +273,7 @@ def metro_names(crosswalk: DataFrame) -> DataFrame:
 
 
 def snapshot_dates(config: StudyConfig = DEFAULT) -> list:
+    """The snapshot day (30 June by default) of every study year."""
     import datetime
 
     return [

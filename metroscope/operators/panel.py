@@ -74,6 +74,7 @@ def rescale(panel: DataFrame) -> DataFrame:
 
 
 def slice_names(config: StudyConfig = DEFAULT) -> list[str]:
+    """Names of the sweep slices in order: all rows, price caps, one year, one per listed area."""
     return (
         ["all"]
         + [f"price_lt_{cap}" for cap in config.price_caps]

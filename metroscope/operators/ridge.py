@@ -93,6 +93,7 @@ def grouped_fits(rows: DataFrame, keys: Sequence[str], reg_param: float) -> Data
 
 
 def two_feature_moments(x1: str, x2: str, y: str) -> list[Column]:
+    """Aggregates a two-feature fit needs: count, means, variances, covariances, constancy flags."""
     return [
         F.count(F.lit(1)).alias("n"),
         F.avg(x1).alias("m1"),

@@ -20,6 +20,7 @@ def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def employment_values(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT) -> m.SeriesValues:
+    """De-duplicated employment values and rejected rows of the employment series."""
     return m.annual_employment(_series(spark, data_dir), _observations(spark, data_dir), config)
 
 
@@ -53,6 +54,7 @@ def annual_employment_months_present(
 
 
 def pay_values(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT) -> m.SeriesValues:
+    """De-duplicated annual pay values and rejected rows of the industry pay series."""
     return m.annual_pay(_series(spark, data_dir), _observations(spark, data_dir), config)
 
 
@@ -91,6 +93,7 @@ def june_home_value(spark: SparkSession, data_dir: str, config: StudyConfig = DE
 def population_with_names(
     spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT
 ) -> DataFrame:
+    """Metro population by year with each metro's display name."""
     return m.population_metric(read_table(spark, data_dir, "pop_estimates"), config)
 
 

@@ -131,6 +131,7 @@ def two_feature_fit(panel: DataFrame, config: StudyConfig = DEFAULT) -> DataFram
 
 
 def population_two_feature_fit(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT) -> DataFrame:
+    """Population on jobs and pay over the training split of the panel."""
     return two_feature_fit(metrics_panel(spark, data_dir, config), config)
 
 
@@ -155,6 +156,7 @@ def holdout_predictions(panel: DataFrame, config: StudyConfig = DEFAULT) -> Data
 def population_holdout_predictions(
     spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT
 ) -> DataFrame:
+    """Actual and predicted population of the panel's holdout rows."""
     return holdout_predictions(metrics_panel(spark, data_dir, config), config)
 
 
@@ -235,6 +237,7 @@ def iterative_fit(
 
 
 def population_fit_iterative(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT) -> DataFrame:
+    """The two-feature population fit found by bounded iterative optimisation."""
     return iterative_fit(metrics_panel(spark, data_dir, config), config)
 
 

@@ -33,6 +33,7 @@ REPORT_COLUMNS = ("side", "rank", "area_code", "label", "total_growth_pct")
 
 
 def employment_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area names of the employment study (the area catalog)."""
     return load_area_names(spark, data_dir)
 
 
@@ -149,6 +150,7 @@ def housing_report(spark: SparkSession, data_dir: str, config: StudyConfig = DEF
 
 
 def housing_ranked_yearly(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT) -> DataFrame:
+    """June home value and yearly growth of the ranked housing metros, per year."""
     home = _once(june_home_value(spark, data_dir, config))
     report = _ranked(home, "home_value", housing_names(spark, data_dir), config)
     return _ranked_yearly(report, home, "home_value", False).select(
@@ -174,6 +176,7 @@ def population_report(spark: SparkSession, data_dir: str, config: StudyConfig =
 
 
 def population_ranked_yearly(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT) -> DataFrame:
+    """Population and yearly growth of the ranked metros, per year."""
     pop = _once(population_with_names(spark, data_dir, config))
     metric = pop.drop("area_name")
     report = _ranked(metric, "population", population_names(pop), config)
@@ -183,6 +186,7 @@ def population_ranked_yearly(spark: SparkSession, data_dir: str, config: StudyCo
 
 
 def population_selected_report(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT) -> DataFrame:
+    """Populations, yearly and total growth of the areas the user lists."""
     pop = population_with_names(spark, data_dir, config)
     out = _selected(pop.drop("area_name"), "population", population_names(pop),
                     load_area_selection(spark, data_dir), "total")

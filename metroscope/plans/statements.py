@@ -14,6 +14,7 @@ PREFIX = "study_prefix"
 
 
 def statement_names() -> list[str]:
+    """Names of the jobs that have a SQL statement."""
     files = resources.files("metroscope.plans")
     return sorted(
         f.name[:-4] for f in files.iterdir() if f.name.endswith(".sql") and f.name[:-4] != PREFIX
@@ -21,6 +22,7 @@ def statement_names() -> list[str]:
 
 
 def statement(name: str) -> str:
+    """The full SQL statement of one job: the shared definitions, then its query."""
     files = resources.files("metroscope.plans")
     body = (files / f"{name}.sql").read_text()
     prefix = (files / f"{PREFIX}.sql").read_text()

@@ -84,6 +84,7 @@ def _study_values(run: StudyRun, metric: str):
 def step_employment(run: StudyRun) -> None:
     # One pass over the observation table keeps the rows of every series the
     # study uses; employment and pay (and their rejects) read this compact table.
+    """Store the study's observation rows, employment, rejects and the employment reports."""
     series = catalog.series_catalog(read_table(run.spark, run.data_dir, "sm_series"))
     raw = read_table(run.spark, run.data_dir, "sm_observations")
     run.write("employment", "observations/relevant", m.study_rows(series, raw, run.config))
@@ -97,6 +98,7 @@ def step_employment(run: StudyRun) -> None:
 
 
 def step_housing(run: StudyRun) -> None:
+    """Store June home values and the housing reports."""
     run.write("housing", "housing/all", pm.june_home_value(run.spark, run.data_dir, run.config),
               order_by=["area_code", "year"])
     home = run.read("housing/all")
@@ -104,6 +106,7 @@ def step_housing(run: StudyRun) -> None:
 
 
 def step_population(run: StudyRun) -> None:
+    """Store metro populations and the population reports."""
     run.write("population", "population/all_named",
               pm.population_with_names(run.spark, run.data_dir, run.config), order_by=["area_code", "year"])
     pop = run.read("population/all_named")
@@ -111,6 +114,7 @@ def step_population(run: StudyRun) -> None:
 
 
 def step_median_pay(run: StudyRun) -> None:
+    """Store median hourly pay and its rejects from the stored observation rows."""
     sv = _study_values(run, "pay")
     run.write("median_pay", "median_pay/rejects", sv.rejects)
     med = m.median_pay(sv.values).select("area_code", "year", "median_pay")
@@ -118,6 +122,7 @@ def step_median_pay(run: StudyRun) -> None:
 
 
 def step_panel(run: StudyRun) -> None:
+    """Join the stored metrics into the panel and write it as one headered CSV."""
     panel = build_panel(
         run.read("housing/all"),
         run.read("employment/all"),
@@ -129,6 +134,7 @@ def step_panel(run: StudyRun) -> None:
 
 
 def step_models(run: StudyRun) -> None:
+    """Read the panel CSV back and store the fits, the two-feature summary and holdout predictions."""
     panel = read_panel_csv(run.spark, run.path("panel/panel.csv"))
     run.write("models", "models/fits", report_fits(panel, run.config), order_by=["label", "feature", "slice"])
     run.write("models", "models/two_feature_fit", two_feature_fit(panel, run.config))

@@ -58,10 +58,12 @@ def _tab_file(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def read_areas(spark: SparkSession, path: str) -> DataFrame:
+    """The area catalog from its tab-separated file."""
     return _tab_file(spark, path, AREA_SCHEMA)
 
 
 def read_series(spark: SparkSession, path: str) -> DataFrame:
+    """The series catalog from its tab-separated file (13 fields by position)."""
     return _tab_file(spark, path, SERIES_SCHEMA)
 
 
@@ -85,18 +87,22 @@ def _by_header(spark: SparkSession, path: str, headers: dict[str, tuple[str, str
 
 
 def read_home_values(spark: SparkSession, path: str) -> DataFrame:
+    """Monthly home values from their CSV, by header name."""
     return _by_header(spark, path, HOME_VALUE_HEADERS)
 
 
 def read_crosswalk(spark: SparkSession, path: str) -> DataFrame:
+    """The county crosswalk from its CSV, by header name."""
     return _by_header(spark, path, CROSSWALK_HEADERS)
 
 
 def read_population(spark: SparkSession, path: str) -> DataFrame:
+    """The wide population estimates from their CSV, by header name."""
     return _by_header(spark, path, POPULATION_HEADERS)
 
 
 def read_selection(spark: SparkSession, path: str) -> DataFrame:
+    """A user's list of areas, one line per row."""
     return spark.read.text(path).select(F.col("value").alias("line"))
 
 

@@ -66,6 +66,7 @@ def read_panel_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_table_at(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """A stored table read back from ``path``."""
     return spark.read.format(fmt).load(path)
 
 

@@ -92,6 +92,7 @@ def check_columns(df: DataFrame, table: str, exact: bool = False) -> DataFrame:
 
 
 def table_path(data_dir: str, table: str) -> str:
+    """Where a raw table lives inside an input folder."""
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
