@@ -167,3 +167,25 @@ def test_cumulative_matches_total(spark, golden):
     assert cum.count() == 96
     for k, v in totals.items():
         assert last[k] == pytest.approx(v, rel=1e-12)
+
+
+def test_whole_study_on_golden_inputs(spark, golden, tmp_path):
+    from metroscope.plans import study
+    from metroscope.sources.sinks import read_panel_csv
+
+    root = str(tmp_path / "study")
+    steps = {r.step: (r.status, r.outputs) for r in study.run_study(spark, golden, root).collect()}
+    assert set(steps) == set(study.STEPS) and all(s == "ran" and n > 0 for s, n in steps.values())
+    stored_panel = read_panel_csv(spark, f"{root}/panel/panel.csv")
+    assert sorted(tuple(r) for r in stored_panel.collect()) == sorted(
+        tuple(r) for r in panel.metrics_panel(spark, golden).collect()
+    )
+    fits = spark.read.parquet(f"{root}/models/fits")
+    assert fits.count() == 96
+    two = fits.where("slice = 'train_split'").first()
+    assert two.feature == "total_employment+median_hourly_income" and len(two.coefficients) == 2
+    top = [r.area_code for r in spark.read.parquet(f"{root}/housing/top").collect()]
+    assert top == [10120, 10110, 10100, 10090, 10080]
+    selected = spark.read.parquet(f"{root}/employment/selected")
+    assert {r.area_code for r in selected.collect()} == {10010, 10020}
+    assert spark.read.parquet(f"{root}/median_pay/all").count() == 96
