@@ -42,10 +42,10 @@ def spec_grid(spark: SparkSession, config: StudyConfig = DEFAULT, slices: list[s
 def _complete(fits: DataFrame, grid: DataFrame) -> DataFrame:
     """Fits for every spec; a spec whose slice is empty gets n = 0 and null statistics.
 
-    The grid's size is fixed by the configuration (pairs x slices), so it is
-    broadcast.
+    The fits hold at most one row per spec, a number fixed by the
+    configuration (pairs x slices), so they are broadcast to the grid.
     """
-    joined = F.broadcast(grid).join(fits, ["label", "feature", "slice"], "left")
+    joined = grid.join(F.broadcast(fits), ["label", "feature", "slice"], "left")
     return joined.select(
         "label", "feature", F.coalesce("n", F.lit(0).cast("long")).alias("n"),
         "coefficient", "intercept", "r2", "rmse", "slice",
@@ -140,17 +140,20 @@ def holdout_predictions(panel: DataFrame, config: StudyConfig = DEFAULT) -> Data
 
     The panel (one row per metro and year) is materialised once in the
     checkpoint folder, as both the fit and the holdout rows read it.  The
-    one-row model is attached to each holdout row by a broadcast join on a
-    constant key (its size is one row).
+    one-row model enters the prediction as a scalar subquery, evaluated once,
+    so no join is needed.
     """
     panel = cut_lineage(panel)
     model = two_feature_fit(panel, config).select(
-        F.lit(1).alias("_k"), "intercept", "coef_employment", "coef_pay"
+        F.struct("intercept", "coef_employment", "coef_pay")
+    ).scalar()
+    test = _population_rows(split(panel, config)).where(~F.col("is_train"))
+    predicted = (
+        model.getField("intercept")
+        + model.getField("coef_employment") * F.col("x1")
+        + model.getField("coef_pay") * F.col("x2")
     )
-    test = _population_rows(split(panel, config)).where(~F.col("is_train")).withColumn("_k", F.lit(1))
-    joined = test.join(F.broadcast(model), "_k")
-    predicted = F.col("intercept") + F.col("coef_employment") * F.col("x1") + F.col("coef_pay") * F.col("x2")
-    return joined.select("metro_code", "year", F.col("y").alias("actual"), predicted.alias("predicted"))
+    return test.select("metro_code", "year", F.col("y").alias("actual"), predicted.alias("predicted"))
 
 
 def population_holdout_predictions(
