@@ -32,6 +32,9 @@ JOBS = [
     panel.panel_with_growth,
     models.regression_sweep,
     models.per_area_ridge_fits,
+    models.population_holdout_predictions,
+    reports.top_bottom_overlap,
+    panel.metric_coverage_audit,
 ]
 
 
@@ -39,6 +42,7 @@ JOBS = [
 def test_no_python_and_partitioned_windows(spark, small, capsys, job):
     text = plan_text(job(spark, small), capsys)
     assert "EvalPython" not in text and "PythonUDF" not in text
+    assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
     for line in text.splitlines():
         if re.search(r"\bWindow \[", line):
             assert not re.search(r"\], \[\], \[", line), line
