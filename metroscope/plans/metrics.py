@@ -116,3 +116,29 @@ def all_metrics(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAUL
         )
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def rent_to_price_by_metro(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT) -> DataFrame:
+    """Gross rental yield per named metro and study year, from the 30 June row.
+
+    ``rent_to_price_pct`` = 12 x monthly rent index / all-homes value index x
+    100, for metro-years whose snapshot row has both indexes (repeated rows
+    keep the lowest of each).  Unlike the June home value metric, an area need
+    not have every year.
+    """
+    hv = catalog.home_values(read_table(spark, data_dir, "home_values"))
+    names = m.metro_names(read_table(spark, data_dir, "county_crosswalk"))
+    rows = hv.where(
+        F.col("date").isin(m.snapshot_dates(config))
+        & F.col("area_code").isNotNull()
+        & F.col("zri_all_homes").isNotNull()
+        & F.col("zhvi_all_homes").isNotNull()
+    ).join(names.select(F.col("cbsa_code").alias("region_name")), "region_name", "left_semi")
+    per_year = rows.groupBy("area_code", F.year("date").alias("year")).agg(
+        F.min("zri_all_homes").alias("rent_index"), F.min("zhvi_all_homes").alias("value_index")
+    )
+    ratio = F.when(
+        F.col("value_index") != 0,
+        F.col("rent_index").cast("double") * F.lit(12.0) * F.lit(100.0) / F.col("value_index").cast("double"),
+    )
+    return per_year.select("area_code", "year", "rent_index", "value_index", ratio.alias("rent_to_price_pct"))
