@@ -110,6 +110,8 @@ def _series_stream(
         quarantined = load.quarantine.where(in_years).join(
             wanted.select(F.col("series_id").alias("_sid")), F.trim("series_id") == F.col("_sid"), "left_semi"
         )
+        if annual_only:
+            quarantined = quarantined.where(F.trim("period") == "M13")
         _quarantine(obs.ObservationLoad(load.valid, quarantined), root, batch_id)
         rows = load.valid.where(in_years)
         if annual_only:

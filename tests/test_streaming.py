@@ -74,3 +74,13 @@ def test_stream_june_home_value(spark, small, tmp_path):
     out = jobs.stream_june_home_value(spark, small, root=str(tmp_path / "home"), source_path=watched,
                                       max_files_per_trigger=1)
     assert _sorted(out) == _sorted(metrics.june_home_value(spark, small))
+
+
+def test_stream_pay_quarantine_matches_batch_rejects(spark, data_root, tmp_path):
+    data_dir = f"{data_root}/sf0.01"
+    files = _parts(spark, data_dir, "sm_observations", str(tmp_path / "src"), 2, "year")
+    watched = _arrive(files, str(tmp_path / "watched"))
+    root = str(tmp_path / "pay")
+    jobs.stream_median_pay(spark, data_dir, root=root, source_path=watched)
+    quarantined = spark.read.parquet(f"{root}/quarantine").drop("batch")
+    assert _sorted(quarantined) == _sorted(metrics.pay_rejects(spark, data_dir))
