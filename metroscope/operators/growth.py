@@ -120,3 +120,9 @@ def top_bottom(
         )
         out = numbered if out is None else out.unionByName(numbered)
     return out
+
+
+def sort_by_growth(df: DataFrame, ascending: bool, growth: str = "total_growth_pct", tie: str = "area_code") -> DataFrame:
+    """Order a report by total growth (nulls last), ties by area code."""
+    order = F.asc_nulls_last(growth) if ascending else F.desc_nulls_last(growth)
+    return df.orderBy(order, F.asc(tie))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from metroscope.config import DEFAULT, StudyConfig
 from metroscope.operators import metrics as m
+from metroscope.operators.growth import sort_by_growth
 from metroscope.operators.reshape import collect_series, regroup_by_year
 from metroscope.plans import metrics as pm
 from metroscope.plans import reports as pr
@@ -60,9 +61,8 @@ def _ranking_outputs(run: StudyRun, step: str, metric: DataFrame, value: str,
     """Top/bottom lists, yearly levels and growth of ranked areas, selected areas."""
     report = pr._ranked(metric, value, names, run.config)
     for side, ascending in (("top", False), ("bottom", True)):
-        order = F.asc_nulls_last("total_growth_pct") if ascending else F.desc_nulls_last("total_growth_pct")
-        run.write(step, f"{step}/{side}", report.where(F.col("side") == side).orderBy(order, "area_code"),
-                  single_file=True)
+        ordered = sort_by_growth(report.where(F.col("side") == side), ascending)
+        run.write(step, f"{step}/{side}", ordered, single_file=True)
     yearly = pr._ranked_yearly(report, metric, value, cumulative)
     run.write(step, f"{step}/ranked_yearly", yearly, order_by=["side", "rank", "year"])
     if cumulative:
