@@ -28,12 +28,13 @@ def yearly_growth(
     """Year-over-year growth in percent.
 
     The previous value is that of the previous available year, even across a
-    gap.  The first year of a series is 0.0; a zero previous value gives null.
+    gap.  The first year of a series is 0.0; a zero or missing previous value
+    gives null.
     """
     w = _window(keys, year)
     prev = F.lag(value).over(w)
     return df.withColumn(
-        out, F.when(prev.isNull(), F.lit(0.0)).otherwise(pct_change(F.col(value), prev))
+        out, F.when(F.row_number().over(w) == 1, F.lit(0.0)).otherwise(pct_change(F.col(value), prev))
     )
 
 

@@ -193,12 +193,13 @@ def annual_employment_months_present(
 ) -> DataFrame:
     """Yearly employment averaged over the months actually reported.
 
-    Only M01-M12 count and '-' rows are skipped; the average is truncated.
+    Only M01-M12 count.  '-' rows are ignored before repeated rows are settled, so
+    a month that was missing at first and revised later counts; the average is truncated.
     """
-    sv = series_values(raw_observations, employment_series(series, config), config)
-    months = sv.values.where(
-        F.col("period").rlike("^M(0[1-9]|1[0-2])$") & ~F.col("missing")
-    )
+    wanted = employment_series(series, config)
+    stated = relevant_rows(raw_observations, wanted, config).where(F.col("_value_text") != MISSING_MARK)
+    sv = values_and_rejects(stated, [c for c in wanted.columns if c != "series_id"])
+    months = sv.values.where(F.col("period").rlike("^M(0[1-9]|1[0-2])$"))
     jobs = scaled_whole("value", 1000)
     return (
         months.groupBy("area_code", "year")

@@ -4,5 +4,5 @@
     FROM panel
 )
 SELECT metro_code, year, price_to_pay,
-       CASE WHEN prev IS NULL THEN 0.0 WHEN prev <> 0 THEN (price_to_pay - prev) * 100.0 / prev END AS yearly_change_pct
-FROM (SELECT *, lag(price_to_pay) OVER (PARTITION BY metro_code ORDER BY year) AS prev FROM r)
+       CASE WHEN nth = 1 THEN 0.0 WHEN prev <> 0 THEN (price_to_pay - prev) * 100.0 / prev END AS yearly_change_pct
+FROM (SELECT *, lag(price_to_pay) OVER (PARTITION BY metro_code ORDER BY year) AS prev, row_number() OVER (PARTITION BY metro_code ORDER BY year) AS nth FROM r)

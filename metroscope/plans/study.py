@@ -81,34 +81,51 @@ def _study_values(run: StudyRun, metric: str):
     return m.values_and_rejects(rel, m.STUDY_EXTRA)
 
 
-def step_employment(run: StudyRun) -> None:
-    # One pass over the observation table keeps the rows of every series the
-    # study uses; employment and pay (and their rejects) read this compact table.
-    """Store the study's observation rows, employment, rejects and the employment reports."""
+def store_employment(run: StudyRun) -> None:
+    """Store the study's observation rows, yearly employment and its rejects.
+
+    One pass over the observation table keeps the rows of every series the study
+    uses; employment and pay (and their rejects) read this compact table.
+    """
     series = catalog.series_catalog(read_table(run.spark, run.data_dir, "sm_series"))
     raw = read_table(run.spark, run.data_dir, "sm_observations")
     run.write("employment", "observations/relevant", m.study_rows(series, raw, run.config))
     sv = _study_values(run, "employment")
     run.write("employment", "employment/rejects", sv.rejects)
     run.write("employment", "employment/all", m.employment_from(sv.values), order_by=["area_code", "year"])
+
+
+def step_employment(run: StudyRun) -> None:
+    """Store employment and the employment reports."""
+    store_employment(run)
     emp = run.read("employment/all")
     run.write("employment", "employment/area_series",
               collect_series(emp, ("area_code",), ("year", "employment")), order_by=["area_code"])
     _ranking_outputs(run, "employment", emp, "employment", pr.employment_names(run.spark, run.data_dir), True)
 
 
-def step_housing(run: StudyRun) -> None:
-    """Store June home values and the housing reports."""
+def store_housing(run: StudyRun) -> None:
+    """Store the June home values of complete metros."""
     run.write("housing", "housing/all", pm.june_home_value(run.spark, run.data_dir, run.config),
               order_by=["area_code", "year"])
+
+
+def step_housing(run: StudyRun) -> None:
+    """Store June home values and the housing reports."""
+    store_housing(run)
     home = run.read("housing/all")
     _ranking_outputs(run, "housing", home, "home_value", pr.housing_names(run.spark, run.data_dir), False)
 
 
-def step_population(run: StudyRun) -> None:
-    """Store metro populations and the population reports."""
+def store_population(run: StudyRun) -> None:
+    """Store metro populations with the metros' names."""
     run.write("population", "population/all_named",
               pm.population_with_names(run.spark, run.data_dir, run.config), order_by=["area_code", "year"])
+
+
+def step_population(run: StudyRun) -> None:
+    """Store metro populations and the population reports."""
+    store_population(run)
     pop = run.read("population/all_named")
     _ranking_outputs(run, "population", pop.drop("area_name"), "population", pr.population_names(pop), False)
 
@@ -152,6 +169,18 @@ STEP_FUNCTIONS: dict[str, Callable[[StudyRun], None]] = {
 }
 
 
+#: Steps whose outputs a step reads.
+INPUTS = {"median_pay": ("employment",), "panel": ("employment", "housing", "population", "median_pay"), "models": ("panel",)}
+
+
+def _complete(run: StudyRun, step: str) -> bool:
+    """Whether the step's marker is there and every output that it lists can be read."""
+    if not exists(run.spark, run.path(f"_steps/{step}")):
+        return False
+    outputs = [r.output for r in run.read(f"_steps/{step}").collect()]
+    return all(exists(run.spark, run.path(o), "csv" if o.endswith(".csv") else "parquet") for o in outputs)
+
+
 def _mark_done(run: StudyRun, step: str) -> None:
     outputs = [name for s, name, _ in run.written if s == step]
     marker = run.spark.createDataFrame([(step, o) for o in outputs], "step string, output string")
@@ -204,15 +233,16 @@ def resume_study(
     config: StudyConfig = DEFAULT,
     with_selection: bool = True,
 ) -> DataFrame:
-    """Finish a study under ``out_root``: skip steps marked done, redo the rest.
+    """Finish a study under ``out_root``: redo the steps whose outputs are missing or incomplete.
 
-    A step without a marker may have stopped half-way, so its outputs are
-    replaced rather than refused.
+    A step is complete when its marker and all outputs that it lists are there.
+    Steps that read the outputs of a redone step are redone too.  What a stopped
+    step left behind is replaced rather than refused.
     """
     run = StudyRun(spark, data_dir, out_root, config, with_selection, mode="overwrite")
     ran, skipped = [], []
     for step in STEPS:
-        if exists(spark, run.path(f"_steps/{step}")):
+        if not set(INPUTS.get(step, ())) & set(ran) and _complete(run, step):
             skipped.append(step)
             continue
         STEP_FUNCTIONS[step](run)

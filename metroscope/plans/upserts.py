@@ -15,11 +15,13 @@ from metroscope.sources.stored import LowestValueTable, replace_partitions
 from metroscope.sources.tables import read_table
 
 OBS_CARRY = ("value", "value_text", "missing", "footnote_codes")
+OBS_SCHEMA = ("series_id string, year int, period string, value decimal(18,4), value_text string, missing boolean, "
+              "footnote_codes string")
 
 
 def observation_store(spark: SparkSession, root: str) -> LowestValueTable:
     """The validated observation table under ``root/observations``, by year."""
-    return LowestValueTable(spark, f"{root}/observations", obs.KEY, OBS_CARRY, "year")
+    return LowestValueTable(spark, f"{root}/observations", obs.KEY, OBS_CARRY, "year", OBS_SCHEMA)
 
 
 def merge_observations(spark: SparkSession, root: str, raw_batch: DataFrame, batch_name: str) -> None:
@@ -29,23 +31,24 @@ def merge_observations(spark: SparkSession, root: str, raw_batch: DataFrame, bat
     the same batch is merged again); a stored key is replaced only by a
     lower value, so merging a batch twice leaves the store unchanged.
     """
-    load = obs.validate(raw_batch)
+    load = obs.validate(raw_batch.persist())
     load.quarantine.write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_name}")
     observation_store(spark, root).merge(load.valid)
+    raw_batch.unpersist()
 
 
 def upsert_observations(
     spark: SparkSession, data_dir: str, root: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Merge the whole observation table into a store, ``batches`` slices at a time.
+    """Merge the whole observation table into a store in ``batches`` parts.
 
-    Slices follow the store's year partitions (year modulo ``batches``), so
-    each merge writes its own partitions and never rewrites another slice's;
-    loading in slices bounds the size of each merge.  Returns the stored table.
+    A row's part follows from all of its columns, so revisions of a value
+    arrive in different parts and the merges settle which one stays, as they
+    would for deliveries over time.  Returns the stored table.
     """
     root = root or fresh_folder(spark, "observations")
     raw = read_table(spark, data_dir, "sm_observations")
-    slice_of = F.pmod(F.col("year"), F.lit(batches))
+    slice_of = F.pmod(F.xxhash64(*raw.columns), F.lit(batches))
     for b in range(batches):
         merge_observations(spark, root, raw.where(slice_of == b), str(b))
     return observation_store(spark, root).read().select(*obs.VALID_COLUMNS)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 AREA_SCHEMA = "area_code bigint, area_name string"
 SERIES_SCHEMA = (
@@ -50,11 +51,20 @@ POPULATION_HEADERS = {
 
 
 def _tab_file(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A headered tab-separated file bound by position; text fields are kept as written."""
-    return (
+    """A headered tab-separated file bound by position.
+
+    Text fields are kept as written; numbers may have spaces around them, and
+    anything else in their place fails the read.
+    """
+    fields = T.StructType.fromDDL(schema).fields
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in fields])
+    raw = (
         spark.read.option("sep", "\t").option("header", True).option("enforceSchema", True)
-        .option("mode", "FAILFAST").schema(schema).csv(path)
+        .option("mode", "FAILFAST").schema(text).csv(path)
     )
+    return raw.select(*[
+        F.col(f.name) if isinstance(f.dataType, T.StringType) else F.trim(f.name).cast(f.dataType).alias(f.name) for f in fields
+    ])
 
 
 def read_areas(spark: SparkSession, path: str) -> DataFrame:

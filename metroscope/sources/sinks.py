@@ -70,12 +70,12 @@ def read_table_at(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
     return spark.read.format(fmt).load(path)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
     """True when a stored table can be read at ``path``."""
     from pyspark.errors import AnalysisException
 
     try:
-        spark.read.parquet(path).schema
+        spark.read.format(fmt).load(path).schema
     except AnalysisException:
         return False
     return True

@@ -1,12 +1,13 @@
 """Stored tables that are updated by key.
 
-``LowestValueTable`` keeps one row per key, the one with the lowest value,
-under a folder partitioned by one column (the year for observations).  A
-merge rewrites only the partitions the batch touches: it reads those
-partitions (Spark prunes the rest), reduces them together with the batch,
-cuts the lineage with a reliable checkpoint so the table can be replaced
-while it is the input, and overwrites just those partitions.  Merging is
-idempotent, so replaying a batch after a failure changes nothing.
+``LowestValueTable`` keeps one row per key, the one with the lowest value.  A
+merge only adds rows, under a folder partitioned by one column (the year for
+observations), and reading reduces them.  Stored rows are never moved or
+deleted, so a merge that breaks off loses nothing, its cost follows the batch
+and not the history, and merging a batch again changes no result.
+
+``write_version`` and ``read_latest`` keep a derived table current in the same
+way: each batch adds the partitions that it changes, the latest of each counts.
 """
 
 from __future__ import annotations
@@ -21,20 +22,25 @@ from metroscope.sources.observations import keep_lowest
 from metroscope.sources.sinks import exists
 
 
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, without rows while nothing has been stored."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 class LowestValueTable:
+    """``schema`` gives the types of all columns of ``key`` and ``carry``."""
+
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str],
-        carry: Sequence[str],
-        partition_by: str,
+        self, spark: SparkSession, path: str, key: Sequence[str], carry: Sequence[str], partition_by: str, schema: str
     ):
         self.spark = spark
         self.path = path
         self.key = tuple(key)
         self.carry = tuple(carry)
         self.partition_by = partition_by
+        self.schema = schema
         if partition_by not in self.key:
             raise ValueError("the partition column must be part of the key")
 
@@ -42,30 +48,32 @@ class LowestValueTable:
     def columns(self) -> list[str]:
         return [*self.key, *self.carry]
 
-    def exists(self) -> bool:
-        return exists(self.spark, self.path)
-
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).select(*self.columns)
+        """One row per key; filters on the key reach the scan."""
+        stored = _read(self.spark, self.path, self.schema).select(*self.columns)
+        return keep_lowest(stored, self.key, self.carry).select(*self.columns)
 
-    def merge(self, batch: DataFrame) -> DataFrame:
-        """Merge ``batch`` (columns key + carry); returns the touched partition values."""
+    def merge(self, batch: DataFrame) -> None:
+        """Add ``batch`` (columns key + carry), reduced to one row per key."""
         reduced = keep_lowest(batch.select(*self.columns), self.key, self.carry)
-        reduced = cut_lineage(reduced)
-        touched = reduced.select(self.partition_by).distinct()
-        if self.exists():
-            current = self.read().join(touched, self.partition_by, "left_semi")
-            merged = keep_lowest(current.unionByName(reduced), self.key, self.carry)
-        else:
-            merged = reduced
-        merged = cut_lineage(merged)
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.partition_by)
-            .parquet(self.path)
-        )
-        return touched
+        reduced.select(*self.columns).write.mode("append").partitionBy(self.partition_by).parquet(self.path)
+
+    def compact(self, path: str) -> LowestValueTable:
+        """A copy at ``path`` with one stored row per key, to go on with after many merges."""
+        self.read().repartition(self.partition_by, *self.key).write.partitionBy(self.partition_by).parquet(path)
+        return LowestValueTable(self.spark, path, self.key, self.carry, self.partition_by, self.schema)
+
+
+def write_version(df: DataFrame, path: str, version: int) -> None:
+    """Store ``df`` as version ``version``; writing a version again replaces it."""
+    df.write.mode("overwrite").parquet(f"{path}/version={version}")
+
+
+def read_latest(spark: SparkSession, path: str, schema: str, partition_by: str = "year") -> DataFrame:
+    """For each value of ``partition_by`` the rows of the latest version that has any."""
+    stored = _read(spark, path, f"{schema}, version long")
+    latest = stored.groupBy(partition_by).agg(F.max("version").alias("version"))
+    return stored.join(latest, [partition_by, "version"], "left_semi").drop("version")
 
 
 def replace_partitions(

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from metroscope.config import DEFAULT, StudyConfig
 from metroscope.operators import metrics as m
 from metroscope.operators.series import employment_series, pay_series
+from metroscope.plans.upserts import OBS_CARRY, OBS_SCHEMA, observation_store
 from metroscope.session import cut_lineage, fresh_folder
 from metroscope.sources import catalog
 from metroscope.sources import observations as obs
-from metroscope.sources.stored import LowestValueTable, replace_partitions
+from metroscope.sources.stored import LowestValueTable, read_latest, write_version
 from metroscope.sources.tables import read_table, table_path
 
-OBS_CARRY = ("value", "value_text", "missing", "footnote_codes")
 
 
 def _source(spark: SparkSession, path: str, schema, max_files: int) -> DataFrame:
@@ -66,14 +66,15 @@ def stream_observation_dedup(
     observation table of ``data_dir``.
     """
     root = root or fresh_folder(spark, "stream-observations")
-    store = LowestValueTable(spark, f"{root}/observations", obs.KEY, OBS_CARRY, "year")
+    store = observation_store(spark, root)
     schema = read_table(spark, data_dir, "sm_observations").schema
     src = source_path or table_path(data_dir, "sm_observations")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        load = obs.validate(batch)
+        load = obs.validate(batch.persist())
         _quarantine(load, root, batch_id)
         store.merge(load.valid)
+        batch.unpersist()
 
     _run(_source(spark, src, schema, max_files_per_trigger), f"{root}/_checkpoint", handle)
     return store.read().select(*obs.VALID_COLUMNS)
@@ -88,6 +89,7 @@ def _series_stream(
     wanted: DataFrame,
     annual_only: bool,
     compute: Callable[[DataFrame], DataFrame],
+    result: str,
     config: StudyConfig,
 ) -> DataFrame:
     """Shared loop of the observation-based metrics.
@@ -95,17 +97,21 @@ def _series_stream(
     Each batch is validated (rejects quarantined), restricted to the wanted
     series, study years and periods, merged into a store keyed by
     (series, year, period), and the metric is recomputed for the years the
-    batch touched from the stored rows of those years only.
+    batch touched from the stored rows of those years only.  A batch without
+    such rows changes nothing; before the first one the result has no rows.
     """
-    key = ("series_id", *[c for c in wanted.columns if c != "series_id"], "year", "period")
-    store = LowestValueTable(spark, f"{root}/rows", key, OBS_CARRY, "year")
+    more = [f for f in wanted.schema.fields if f.name != "series_id"]
+    store = LowestValueTable(
+        spark, f"{root}/rows", ("series_id", *[f.name for f in more], "year", "period"), OBS_CARRY, "year",
+        ", ".join([OBS_SCHEMA, *[f"{f.name} {f.dataType.simpleString()}" for f in more]]),
+    )
     out_path = f"{root}/result"
     wanted = cut_lineage(wanted)
     schema = read_table(spark, data_dir, "sm_observations").schema
     src = source_path or table_path(data_dir, "sm_observations")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        load = obs.validate(batch)
+        load = obs.validate(batch.persist())
         in_years = F.col("year").between(config.start_year, config.end_year)
         quarantined = load.quarantine.where(in_years).join(
             wanted.select(F.col("series_id").alias("_sid")), F.trim("series_id") == F.col("_sid"), "left_semi"
@@ -117,12 +123,14 @@ def _series_stream(
         if annual_only:
             rows = rows.where(F.col("period") == "M13")
         rows = rows.join(wanted, "series_id")
-        touched = store.merge(rows)
-        stored = store.read().join(touched, "year", "left_semi")
-        replace_partitions(compute(stored), out_path, "year", touched)
+        touched = [r.year for r in rows.select("year").distinct().collect()]  # study years at most
+        if touched:
+            store.merge(rows)
+            write_version(compute(store.read().where(F.col("year").isin(touched))), out_path, batch_id)
+        batch.unpersist()
 
     _run(_source(spark, src, schema, max_files), f"{root}/_checkpoint", handle)
-    return spark.read.parquet(out_path)
+    return read_latest(spark, out_path, result)
 
 
 def stream_annual_employment(
@@ -147,7 +155,8 @@ def stream_annual_employment(
         )
 
     out = _series_stream(spark, data_dir, root, source_path, max_files_per_trigger,
-                         employment_series(series, config), False, compute, config)
+                         employment_series(series, config), False, compute,
+                         "area_code int, year int, employment long", config)
     return out.select("area_code", "year", "employment")
 
 
@@ -167,7 +176,8 @@ def stream_median_pay(
         return m.median_pay(rows).select("area_code", "year", "median_pay")
 
     out = _series_stream(spark, data_dir, root, source_path, max_files_per_trigger,
-                         pay_series(series).select("series_id", "area_code"), True, compute, config)
+                         pay_series(series).select("series_id", "area_code"), True, compute,
+                         "area_code int, year int, median_pay long", config)
     return out.select("area_code", "year", "median_pay")
 
 
@@ -186,17 +196,17 @@ def stream_june_home_value(
     only once all of its study years have arrived.
     """
     root = root or fresh_folder(spark, "stream-home")
-    store = LowestValueTable(spark, f"{root}/june", ("area_code", "year"), ("home_value",), "year")
+    store = LowestValueTable(spark, f"{root}/june", ("area_code", "year"), ("home_value",), "year",
+                             "area_code int, year int, home_value long")
     out_path = f"{root}/result"
     names = cut_lineage(m.metro_names(read_table(spark, data_dir, "county_crosswalk")))
     schema = read_table(spark, data_dir, "home_values").schema
     src = source_path or table_path(data_dir, "home_values")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = m.june_rows(catalog.home_values(batch), names, config)
-        store.merge(rows)
-        complete = m.complete_years(store.read(), "home_value", config)
-        replace_partitions(complete, out_path, "year", store.read().select("year").distinct())
+        store.merge(m.june_rows(catalog.home_values(batch), names, config))
+        write_version(m.complete_years(store.read(), "home_value", config), out_path, batch_id)
 
     _run(_source(spark, src, schema, max_files_per_trigger), f"{root}/_checkpoint", handle)
-    return spark.read.parquet(out_path).select("area_code", "year", "home_value")
+    result = read_latest(spark, out_path, "area_code int, year int, home_value long")
+    return result.select("area_code", "year", "home_value")

@@ -84,3 +84,28 @@ def test_stream_pay_quarantine_matches_batch_rejects(spark, data_root, tmp_path)
     jobs.stream_median_pay(spark, data_dir, root=root, source_path=watched)
     quarantined = spark.read.parquet(f"{root}/quarantine").drop("batch")
     assert _sorted(quarantined) == _sorted(metrics.pay_rejects(spark, data_dir))
+
+
+def test_streams_begin_with_batches_that_hold_nothing_wanted(spark, small, tmp_path):
+    """Deliveries in order of time: early years and January files hold no row that the results need."""
+    raw = spark.read.parquet(f"{small}/sm_observations.parquet")
+    home = spark.read.parquet(f"{small}/home_values.parquet")
+    parts = {
+        "obs": [raw.where("year = 2005"), raw.where("year between 2006 and 2013"), raw.where("year > 2013")],
+        "home": [home.where("month(date) = 1"), home.where("month(date) <> 1")],
+    }
+    files = {}
+    for name, frames in parts.items():
+        for i, frame in enumerate(frames):
+            frame.coalesce(1).write.parquet(str(tmp_path / f"{name}-{i}"))
+        files[name] = [glob.glob(str(tmp_path / f"{name}-{i}" / "*.parquet"))[0] for i in range(len(frames))]
+    cases = [
+        (jobs.stream_annual_employment, "obs", metrics.annual_employment),
+        (jobs.stream_median_pay, "obs", metrics.median_hourly_pay),
+        (jobs.stream_june_home_value, "home", metrics.june_home_value),
+    ]
+    for job, name, batch in cases:
+        root, watched = str(tmp_path / job.__name__), str(tmp_path / f"{job.__name__}-in")
+        assert job(spark, small, root=root, source_path=_arrive(files[name][:1], watched)).count() == 0
+        out = job(spark, small, root=root, source_path=_arrive(files[name], watched), max_files_per_trigger=1)
+        assert _sorted(out) == _sorted(batch(spark, small))
