@@ -22,7 +22,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from pyspark.sql.datasource import (
-    DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, Filter, In, InputPartition, IsNotNull, WriterCommitMessage,
+    DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, Filter, In, InputPartition, WriterCommitMessage,
 )
 
 from metroscope.llm.files import locate
@@ -121,8 +121,6 @@ class WarcReader(DataSourceReader):
             if column and isinstance(f, EqualTo | In):
                 values = set(f.value) if isinstance(f, In) else {f.value}
                 self.wanted[column] = self.wanted.get(column, values) & values
-            elif column and isinstance(f, IsNotNull):
-                yield f
             else:
                 yield f
 

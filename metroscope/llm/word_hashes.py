@@ -65,7 +65,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     ends_at = offsets - offsets[0]
     inside = _IN_WORD[data]
     new = np.ones(len(data) + 1, bool)  # where a word cannot go on: after a separator or in the next text
-    new[1:] = np.r_[~inside]
+    new[1:] = ~inside
     new[ends_at] = True
     starts = np.flatnonzero(inside & new[:-1])
     last = np.r_[~inside[1:], True] if len(data) else np.zeros(0, bool)
