@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metroscope.llm import warc
@@ -41,9 +41,13 @@ def archive_pages(pages: DataFrame, path: str, key: str = "page_id", url: str =
     records.write.format("warc").mode("append").save(path)
 
 
+def _page_number(record: str) -> Column:
+    """The page's key from a record's id."""
+    return F.regexp_extract(record, f"{ID}(-?[0-9]+)", 1).try_cast("long")
+
+
 def read_pages(spark, path: str, payload: bool = True) -> DataFrame:
     """The archive's records with ``page_id`` and, for revisits, ``refers_to`` as numbers again."""
     warc.register(spark)
-    number = lambda c: F.regexp_extract(c, f"{ID}(-?[0-9]+)", 1).try_cast("long")
     records = spark.read.format("warc").option("payload", str(payload).lower()).load(path)
-    return records.withColumn("page_id", number("record_id")).withColumn("refers_to", number("refers_to"))
+    return records.withColumn("page_id", _page_number("record_id")).withColumn("refers_to", _page_number("refers_to"))

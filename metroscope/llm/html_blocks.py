@@ -27,14 +27,24 @@ FURNITURE_WORDS = {
     "share", "sharing", "social", "widget", "search", "login", "signup",
 }
 ARTICLE = {"article", "main"}
+# These hold the whole page, so their classes say nothing about one part of it.
+WHOLE_PAGE = {"html", "body", "main"}
+# Classes such as "has-sidebar" describe what stands beside or inside a container.
+BESIDE = re.compile(r"\b(?:has|with|without|no)-[a-z-]+")
 
 
-def _name(tag: str, attributes: str) -> tuple[str, bool]:
-    """A container's name with its class, id and role, and whether it is page furniture."""
+def _name(tag: str, attributes: str, in_article: bool) -> tuple[str, bool]:
+    """A container's name with its class, id and role, and whether it is page furniture.
+
+    A header is furniture of the page, but part of the article when it stands in one.
+    """
     found = " ".join("".join(m[1:]).lower() for m in ATTRIBUTE.findall(attributes)) if attributes else ""
-    words = set(re.split(r"[^a-z]+", found))
+    words = set(re.split(r"[^a-z]+", BESIDE.sub("", found)))
+    if in_article:
+        words.discard("header")
     name = f"{tag}.{'.'.join(found.split())}" if found else tag
-    return name, tag in FURNITURE or bool(words & FURNITURE_WORDS)
+    furniture = tag in FURNITURE or tag == "header" and not in_article
+    return name, furniture or tag not in WHOLE_PAGE and bool(words & FURNITURE_WORDS)
 
 
 def blocks(page: str) -> list[tuple[str, str]]:
@@ -74,9 +84,7 @@ def blocks(page: str) -> list[tuple[str, str]]:
                 if level is not None:
                     del stack[level:]
             else:
-                name, furniture = _name(tag, m[3])
-                inside = any(element in ARTICLE for element, _, _ in stack)
-                furniture |= tag == "header" and not inside
+                name, furniture = _name(tag, m[3], any(element in ARTICLE for element, _, _ in stack))
                 path, out_of_article = stack[-1][1:] if stack else ("", False)
                 stack.append((tag, f"{path}/{name}", furniture or out_of_article))
     if at < len(page):

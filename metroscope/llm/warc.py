@@ -160,9 +160,8 @@ class WarcReader(DataSourceReader):
                 inflate = zlib.decompressobj(-15)
                 record = inflate.decompress(start[24:], HEAD)
                 rest = inflate.unconsumed_tail
-                more = lambda: file.read(size - 24 - HEAD) if size > 24 + HEAD else b""
                 if record.count(b"\r\n\r\n") < 2:  # headers longer than usual
-                    record, rest = record + inflate.decompress(rest + more()), b""
+                    record, rest = record + inflate.decompress(rest + file.read(max(size - 24 - HEAD, 0))), b""
                     read_all = True
                 else:
                     read_all = False
@@ -171,7 +170,7 @@ class WarcReader(DataSourceReader):
                 if all(row[c] in values for c, values in self.wanted.items()):
                     if self.payload and row["record_type"] == "response":
                         if not read_all:
-                            block += inflate.decompress(rest + more())
+                            block += inflate.decompress(rest + file.read(max(size - 24 - HEAD, 0)))
                         row["payload"] = block.partition(b"\r\n\r\n")[2][:row["payload_length"]]
                     yield row
                 at += size

@@ -122,8 +122,11 @@ def test_large_sets_of_similar_fingerprints_are_compared_in_parts(spark):
 def test_benchmark_overlap_equals_all_windows(spark, docs, rows, none):
     texts = [r[1] for r in rows]
     items = [(1, " ".join(texts[15].split()[:14])), (2, texts[16]), (2, texts[16]), (3, None), (4, ""), (5, "Lona the"), (6, "ten")]
-    word = lambda t: "".join(c if c.isascii() and c.isalnum() or not c.isascii() else " " for c in (t or "")).split(" ")
-    split = lambda t: [w.lower() if w.isascii() else w for w in word(t) if w]
+
+    def split(text):
+        words = "".join(c if c.isalnum() or not c.isascii() else " " for c in text or "").split(" ")
+        return ["".join(c.lower() if c.isascii() else c for c in w) for w in words if w]
+
     windows = defaultdict(set)
     for key, text in items:
         w = split(text)
@@ -208,9 +211,12 @@ def test_articles_without_the_furniture(spark):
         (2, "http://a.example/2", PAGE.format("<article><p>five</p></article>")),
         (3, "http://b.example/1", PAGE.format('<div class="content"><p>six</p><p>seven</p></div>')),
         (4, None, None), (5, "x", ""), (6, "http://b.example/2", "plain <text & more"),
+        (7, "http://c.example/1", '<body class="has-sidebar"><div class="page with-menu"><article><header class="entry-header"><h1>eight</h1></header>'
+                                  '<p>nine</p><div class="share">Share</div></article></div><div class="sidebar">More</div></body>'),
     ]
     got = {r.page_id: r.text for r in extraction.extract_articles(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
-    assert {i: got[i] for i in range(1, 6)} == {1: "A & B\none two\nthree four", 2: "five", 3: "six\nseven", 4: "", 5: ""}
+    assert {i: got[i] for i in (1, 2, 3, 4, 5, 7)} == {
+        1: "A & B\none two\nthree four", 2: "five", 3: "six\nseven", 4: "", 5: "", 7: "eight\nnine"}
 
 
 def test_pages_survive_an_archive(spark, scratch):
