@@ -27,6 +27,15 @@ def store_step(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def dealt_out(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` in as many partitions as shuffles have, in turn or by ``keys``.
+
+    For few small rows that stand for much work each.  Without a stated number
+    Spark would judge their partitions by size and merge them into one task.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def word_count(text: Column) -> Column:
     """Number of words of a text; none for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metroscope.llm.files import locate
+from metroscope.llm.shared import dealt_out
 from metroscope.llm.wavelet import WaveletMatrix
 from metroscope.llm.word_hashes import slices
 
@@ -224,4 +225,4 @@ def read_documents(
                         [shard.documents.column("key").slice(at, 1024).combine_chunks(), pa.array(start + stops[part] - n[part]),
                          pa.array(n[part]), *(pa.array(list(m)) for m in made)], ["doc_id", "start", "n_tokens", *names])
 
-    return files.repartition("file").mapInArrow(decode, f"doc_id {kind}, start long, n_tokens long, {columns}")
+    return dealt_out(files).mapInArrow(decode, f"doc_id {kind}, start long, n_tokens long, {columns}")
