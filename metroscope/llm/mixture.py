@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from metroscope.llm.shared import running_total, store_step, word_count
+from metroscope.llm.shared import dealt_out, running_total, store_step, word_count
 from metroscope.llm.word_hashes import mix as scramble
 
 WORD = re.compile(r"[^ \t-\r]+")
@@ -143,7 +143,7 @@ def mix_sources(
     counts = plan.select("nth", "slots", "shards").mapInPandas(draw, "nth int, shard int, first long, drawn long").where("drawn > 0")
     # The last block of a stream may be short.  It is the last of each pass, so that all other slots are full.
     slots = (
-        counts.repartition("nth", "shard").join(plan, "nth")
+        dealt_out(counts.join(plan, "nth"), "nth", "shard")
         .withColumn("slot", F.explode(F.sequence(F.lit(0), F.col("drawn") - 1)))
         .withColumn("index", F.col("first") + F.col("slot"))
         .withColumn("pass", F.floor(F.col("index") / F.col("blocks")).cast("int"))
