@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metroscope.functions.growth import pct_change
@@ -51,6 +51,11 @@ def cumulative_growth(
     return df.withColumn(out, pct_change(F.col(value), base))
 
 
+def first_to_last(value: str, year: str = "year") -> Column:
+    """Aggregate: growth in percent from the group's first year to its last."""
+    return pct_change(F.max_by(value, year), F.min_by(value, year))
+
+
 def total_growth(
     df: DataFrame,
     keys: Sequence[str] = ("area_code",),
@@ -61,16 +66,9 @@ def total_growth(
     return (
         df.groupBy(*keys)
         .agg(
-            F.min(year).alias("first_year"),
-            F.max(year).alias("last_year"),
-            F.min_by(value, year).alias("_first"),
-            F.max_by(value, year).alias("_last"),
-        )
-        .select(
-            *keys,
-            F.col("first_year").cast("int").alias("first_year"),
-            F.col("last_year").cast("int").alias("last_year"),
-            pct_change(F.col("_last"), F.col("_first")).alias("total_growth_pct"),
+            F.min(year).cast("int").alias("first_year"),
+            F.max(year).cast("int").alias("last_year"),
+            first_to_last(value, year).alias("total_growth_pct"),
         )
     )
 

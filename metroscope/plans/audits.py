@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metroscope.config import DEFAULT, StudyConfig
 from metroscope.functions.text import MISSING_MARK, clean, is_decimal_text, is_digits
-from metroscope.operators.metrics import june_home_value as june_metric
-from metroscope.operators.metrics import june_rows, metro_names as crosswalk_names, median_pay
+from metroscope.operators.metrics import median_pay, metro_names as crosswalk_names, snapshot_dates
 from metroscope.plans.metrics import pay_values
 from metroscope.sources import catalog
 from metroscope.sources.tables import read_table
@@ -93,16 +92,22 @@ def unmatched_housing_regions(spark: SparkSession, data_dir: str, config: StudyC
     """
     hv = catalog.home_values(read_table(spark, data_dir, "home_values"))
     names = crosswalk_names(read_table(spark, data_dir, "county_crosswalk"))
-    regions = hv.select("region_name", "area_code").distinct()
     named = names.select(F.col("cbsa_code").alias("region_name"), F.lit(True).alias("_named"))
-    reached = june_metric(hv, read_table(spark, data_dir, "county_crosswalk"), config).select(
-        "area_code", F.lit(True).alias("_reached")
-    ).distinct()
-    joined = regions.join(named, "region_name", "left").join(reached, "area_code", "left")
+    # Whether each study year has a value: per region, then over the named regions that share a code.
+    days = {f"_y{day.year}": day for day in snapshot_dates(config)}
+    regions = hv.groupBy("region_name", "area_code").agg(*[
+        F.bool_or((F.col("date") == day) & F.col("zhvi_single_family").isNotNull()).alias(y) for y, day in days.items()
+    ])
+    same_code = Window.partitionBy(F.coalesce(F.col("area_code").cast("string"), F.col("region_name")))
+    joined = regions.join(named, "region_name", "left").select(
+        "region_name", "area_code", "_named",
+        *[F.bool_or(F.col("_named") & F.col(y)).over(same_code).alias(y) for y in days],
+    )
+    complete = F.coalesce(F.forall(F.array(*days), lambda has: has), F.lit(False))
     reason = (
         F.when(~is_digits("region_name") | F.col("area_code").isNull(), F.lit("not_a_code"))
         .when(F.col("_named").isNull(), F.lit("no_name"))
-        .when(F.col("_reached").isNull(), F.lit("incomplete"))
+        .when(~complete, F.lit("incomplete"))
     )
     return joined.select("region_name", reason.alias("reason")).where(F.col("reason").isNotNull())
 

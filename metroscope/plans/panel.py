@@ -144,16 +144,14 @@ def jobs_population_growth_gap(
     Both growths run from the metro's first to its last panel year, so they
     cover the same span.  A positive gap means jobs grew faster than people.
     """
-    from metroscope.operators.growth import total_growth
+    from metroscope.operators.growth import first_to_last
 
-    p = metrics_panel(spark, data_dir, config)
-    jobs = total_growth(p, keys=("metro_code",), value="total_employment").select(
-        "metro_code", "first_year", "last_year", F.col("total_growth_pct").alias("employment_growth_pct")
-    )
-    people = total_growth(p, keys=("metro_code",), value="total_population").select(
-        "metro_code", F.col("total_growth_pct").alias("population_growth_pct")
+    both = metrics_panel(spark, data_dir, config).groupBy("metro_code").agg(
+        F.min("year").cast("int").alias("first_year"),
+        F.max("year").cast("int").alias("last_year"),
+        first_to_last("total_employment").alias("employment_growth_pct"),
+        first_to_last("total_population").alias("population_growth_pct"),
     )
-    both = jobs.join(people, "metro_code")
     return both.withColumn(
         "gap_pct", F.col("employment_growth_pct") - F.col("population_growth_pct")
     )

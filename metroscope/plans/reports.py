@@ -8,7 +8,7 @@ functions return every result of a study by name, for the writers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metroscope.config import DEFAULT, StudyConfig
@@ -83,15 +83,17 @@ def _ranked_yearly(report: DataFrame, metric: DataFrame, value: str, with_cumula
     return report.select("side", "rank", "area_code", "label").join(grown, "area_code")
 
 
-def _selected(metric: DataFrame, value: str, names: DataFrame, picks: DataFrame, extra: str) -> DataFrame:
-    chosen = select_areas(metric, picks)
-    grown = g.yearly_growth(chosen, value=value)
-    if extra == "cumulative":
-        grown = g.cumulative_growth(grown, value=value)
+def _selected(metric: DataFrame, value: str, names: DataFrame | None, picks: DataFrame, extra: str) -> DataFrame:
+    """Levels and growth of the picked areas; without ``names`` the metric has its own ``area_name``."""
+    area = Window.partitionBy("area_code")
+    grown = g.cumulative_growth(g.yearly_growth(select_areas(metric, picks), value=value), value=value)
+    if extra == "total":  # the growth reached in the last year
+        total = F.max_by("cumulative_growth_pct", "year").over(area)
+        grown = grown.withColumn("total_growth_pct", total).drop("cumulative_growth_pct")
+    if names is None:
+        named = grown.withColumn("area_name", F.min("area_name").over(area))
     else:
-        totals = g.total_growth(chosen, value=value).select("area_code", "total_growth_pct")
-        grown = grown.join(totals, "area_code")
-    named = grown.join(names, "area_code")
+        named = grown.join(names, "area_code")
     return named.withColumn("label", area_label("area_name", "area_code")).drop("area_name")
 
 
@@ -188,8 +190,7 @@ def population_ranked_yearly(spark: SparkSession, data_dir: str, config: StudyCo
 def population_selected_report(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT) -> DataFrame:
     """Populations, yearly and total growth of the areas the user lists."""
     pop = population_with_names(spark, data_dir, config)
-    out = _selected(pop.drop("area_name"), "population", population_names(pop),
-                    load_area_selection(spark, data_dir), "total")
+    out = _selected(pop, "population", None, load_area_selection(spark, data_dir), "total")
     return out.select("area_code", "label", "year", "population", "yearly_growth_pct", "total_growth_pct")
 
 

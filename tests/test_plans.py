@@ -5,7 +5,7 @@ import re
 import pytest
 
 from metroscope.config import StudyConfig
-from metroscope.plans import growth, loads, metrics, models, panel, reports
+from metroscope.plans import audits, growth, loads, metrics, models, panel, reports
 
 
 def plan_text(df, capsys, mode="simple"):
@@ -56,6 +56,17 @@ def test_observation_scan_is_pruned_and_filtered(spark, small, capsys):
     assert "footnote_codes" not in scans[0].split("ReadSchema:")[1].splitlines()[0]
 
 
+@pytest.mark.parametrize("job, table", [
+    (panel.jobs_population_growth_gap, "sm_observations"),
+    (reports.housing_selected_report, "home_values"),
+    (reports.population_selected_report, "pop_estimates"),
+    (audits.unmatched_housing_regions, "home_values"),
+], ids=lambda x: getattr(x, "__name__", x))
+def test_main_table_is_read_once(spark, small, capsys, job, table):
+    text = plan_text(job(spark, small), capsys, "formatted")
+    assert sum("Scan parquet" in block and f"/{table}.parquet" in block for block in text.split("\n(")) == 1
+
+
 def test_sweep_jobs_do_not_grow_with_fits(spark, small):
     sc = spark.sparkContext
     tracker = sc.statusTracker()
