@@ -7,14 +7,14 @@ form an equivalence class, and come from the same part of a template.  Equal
 occurrence vectors are recognised by a sum of hashes, so vectors are never
 gathered, however many pages a host has.  Classes whose tokens stand inside each
 other or inside a class already accepted are nested into the template; what is
-left between template tokens are its slots.  The slot with the article is the
-one that is marked up as such, or else the one with most text over all pages.
+left between template tokens are its slots.  The article is all that stands in
+the template's containers marked up as such, or else all slots together.
 """
 
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,15 +35,17 @@ def page_blocks(pages: pa.Array) -> pa.Array:
 
 
 def article_slots(pages: DataFrame) -> DataFrame:
-    """``host`` and ``article``, the path of the slot that holds its articles, from pages (host, page, blocks)."""
+    """``host`` and ``articles``, the containers marked up as its articles, the ones with most text first, from pages (host, page, blocks).
+
+    A container's text is all that stands in it, also in the containers that it holds.
+    """
     slots = pages.select("host", "page", F.explode("blocks").alias("b")).groupBy("host", "page", "b.slot").agg(
-        F.sum(F.length("b.text")).alias("text"), F.count("*").alias("times"))
+        F.sum(F.length("b.text")).alias("text"))
     parts = F.split("slot", "/")
     tokens = (
         slots.withColumn("depth", F.explode(F.sequence(F.lit(2), F.size(parts))))
         .withColumn("token", F.array_join(F.slice(parts, 1, F.col("depth")), "/"))
-        .groupBy("host", "page", "token").agg(
-            F.count("*").alias("times"), F.sum(F.when(F.col("token") == F.col("slot"), F.col("text")).otherwise(0)).alias("text"))
+        .groupBy("host", "page", "token").agg(F.count("*").alias("times"), F.sum("text").alias("text"))
     )
     vectors = tokens.groupBy("host", "token").agg(
         F.sum(F.xxhash64("page", "times").cast("decimal(38,0)")).alias("vector"),
@@ -58,16 +60,21 @@ def article_slots(pages: DataFrame) -> DataFrame:
         classes.join(n_pages, "host").where((F.col("pages") >= F.col("n") * LEAST_SHARE) & valid)
         .select("host", F.explode("tokens").alias("t")).select("host", "t.*")
     )
-    marked = F.regexp_like("token", F.lit(r"/(article|main)[^/]*$|/[^/]*\.main[^/]*$"))
-    return template.where("text > 0").groupBy("host").agg(F.max_by("token", F.struct(marked, "text", "token")).alias("article"))
+    marked = F.regexp_like("token", F.lit(r"/(article|main)(\.[^/]*)?$|/[^/]*\.main(\.[^/]*)?$"))
+    return template.where(marked).groupBy("host").agg(
+        F.sort_array(F.collect_list(F.struct("text", "token")), asc=False)["token"].alias("articles"))
+
+
+def _within(block: Column, container: Column) -> Column:
+    return (block["slot"] == container) | block["slot"].startswith(F.concat(container, F.lit("/")))
 
 
 def extract_articles(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """Every page's ``key``, ``url`` and ``text``, its article's blocks joined by line feeds.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and
-    comments are left out.  A page without its host's article slot gives all text
-    outside such furniture.  One row per input row, repeated rows included; null
+    comments are left out.  A page without any of its host's marked articles gives
+    all text outside such furniture.  One row per input row, repeated rows included; null
     and empty pages have an empty text, pages without a host share one template.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
@@ -75,6 +82,6 @@ def extract_articles(pages: DataFrame, key: str = "page_id", url: str = "url", h
         F.col(key), F.col(url), host.alias("host"), page_blocks(F.col(html)).alias("blocks"),
     ).withColumn("page", F.monotonically_increasing_id()), "page-blocks")
     slots = store_step(article_slots(parsed), "article-slots")
-    inside = F.filter("blocks", lambda b: (b["slot"] == F.col("article")) | b["slot"].startswith(F.concat("article", F.lit("/"))))
-    return parsed.join(slots, "host", "left").withColumn("found", F.coalesce(inside, F.array())).select(
-        key, url, F.array_join(F.when(F.size("found") > 0, F.col("found")).otherwise(F.col("blocks"))["text"], "\n").alias("text"))
+    article = F.get(F.filter("articles", lambda a: F.exists("blocks", lambda b: _within(b, a))), F.lit(0))
+    return parsed.join(slots, "host", "left").withColumn("article", article).select(
+        key, url, F.array_join(F.filter("blocks", lambda b: F.col("article").isNull() | _within(b, F.col("article")))["text"], "\n").alias("text"))

@@ -219,6 +219,21 @@ def test_articles_without_the_furniture(spark):
         1: "A & B\none two\nthree four", 2: "five", 3: "six\nseven", 4: "", 5: "", 7: "eight\nnine"}
 
 
+def _articles(spark, pages):
+    frame = spark.createDataFrame([(i, *p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    return [r.text for r in extraction.extract_articles(frame).orderBy("page_id").collect()]
+
+
+def test_articles_made_of_several_containers_are_whole(spark):
+    parts = '<header><h1>one</h1></header><div class="lead">two</div><section><p>three four five</p></section><section>six</section>'
+    whole = "one\ntwo\nthree four five\nsix"
+    assert _articles(spark, [
+        ("http://a.example/1", PAGE.format(f"<article>{parts}</article><div>other</div>")),
+        ("http://a.example/2", PAGE.format("<main><div>seven</div></main><div>other</div>")),
+        ("http://b.example/1", PAGE.format(f'<div class="post">{parts.replace("header", "div")}</div>')),
+    ]) == [whole, "seven", whole]
+
+
 def test_pages_survive_an_archive(spark, scratch):
     long = "é" * 700
     pages = [(1, "u", long), (2, None, long), (3, "w", "short"), (4, "w", "short"), (5, "v", None), (6, "v", long), (7, "v", "z" * 9000)]
