@@ -9,6 +9,8 @@ gathered, however many pages a host has.  Classes whose tokens stand inside each
 other or inside a class already accepted are nested into the template; what is
 left between template tokens are its slots.  The article is all that stands in
 the template's containers marked up as such, or else all slots together.
+Containers whose class, id or role has a word that is common for page furniture
+are left out, unless containers with that word hold most of the host's text.
 """
 
 from __future__ import annotations
@@ -24,16 +26,30 @@ from metroscope.llm.shared import store_step
 #: A class belongs to a host's template if it is on this part of its pages.
 LEAST_SHARE = 0.05
 
-BLOCKS = T.ArrayType(T.StructType([T.StructField("slot", T.StringType()), T.StructField("text", T.StringType())]))
+BLOCKS = T.ArrayType(T.StructType([
+    T.StructField("slot", T.StringType()), T.StructField("text", T.StringType()), T.StructField("hints", T.ArrayType(T.StringType()))]))
 
 
 @F.arrow_udf(BLOCKS)
 def page_blocks(pages: pa.Array) -> pa.Array:
-    kind = pa.list_(pa.struct([("slot", pa.string()), ("text", pa.string())]))
-    found = ([{"slot": slot, "text": text} for slot, text in blocks(p.as_py() or "")] for p in pages)
+    kind = pa.list_(pa.struct([("slot", pa.string()), ("text", pa.string()), ("hints", pa.list_(pa.string()))]))
+    found = ([{"slot": slot, "text": text, "hints": hints} for slot, text, hints in blocks(p.as_py() or "")] for p in pages)
     return pa.array(found, kind)
 
 
+def main_words(pages: DataFrame) -> DataFrame:
+    """``host`` and ``usual``, the hints that say nothing there: their containers hold over half of the host's text.
+
+    Text that is repeated on many pages, such as notices, counts once.
+    """
+    texts = pages.select("host", F.explode("blocks").alias("b")).select(
+        "host", "b.hints", F.length("b.text").alias("n"), F.xxhash64("b.text").alias("hash")).distinct()
+    words = texts.select("host", "n", F.explode(F.array_append("hints", F.lit(""))).alias("word")).groupBy("host", "word").agg(F.sum("n").alias("n"))
+    return words.groupBy("host").agg(
+        F.max(F.when(F.col("word") == "", F.col("n"))).alias("all"), F.collect_list(F.struct("word", "n")).alias("words"),
+    ).select("host", F.filter("words", lambda w: (w["word"] != "") & (2 * w["n"] > F.col("all")))["word"].alias("usual"))
+
+
 def article_slots(pages: DataFrame) -> DataFrame:
     """``host`` and ``articles``, the containers marked up as its articles, the ones with most text first, from pages (host, page, blocks).
 
@@ -81,7 +97,13 @@ def extract_articles(pages: DataFrame, key: str = "page_id", url: str = "url", h
     parsed = store_step(pages.select(
         F.col(key), F.col(url), host.alias("host"), page_blocks(F.col(html)).alias("blocks"),
     ).withColumn("page", F.monotonically_increasing_id()), "page-blocks")
-    slots = store_step(article_slots(parsed), "article-slots")
+    usual = store_step(main_words(parsed), "main-words")
+    # Where nothing else is left, an article is one whatever stands around it.
+    clear = F.filter("blocks", lambda b: F.size(F.array_except(b["hints"], "usual")) == 0)
+    marked = F.filter("blocks", lambda b: F.regexp_like(b["slot"], F.lit("/(article|main)(/|$)")))
+    parts = parsed.join(usual, "host", "left").withColumn("clear", clear).withColumn(
+        "blocks", F.when(F.size("clear") > 0, F.col("clear")).otherwise(marked)).drop("clear", "usual")
+    slots = store_step(article_slots(parts), "article-slots")
     article = F.get(F.filter("articles", lambda a: F.exists("blocks", lambda b: _within(b, a))), F.lit(0))
-    return parsed.join(slots, "host", "left").withColumn("article", article).select(
+    return parts.join(slots, "host", "left").withColumn("article", article).select(
         key, url, F.array_join(F.filter("blocks", lambda b: F.col("article").isNull() | _within(b, F.col("article")))["text"], "\n").alias("text"))

@@ -17,8 +17,9 @@ CONTAINERS = {"html", "head", "body", "div", "nav", "article", "section", "main"
 BREAKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd", "blockquote", "pre", "br", "hr",
           "tr", "td", "th", "thead", "tbody", "tfoot", "caption", "figcaption", "summary", "legend", "address"}
 
-# Containers around the article: by element, and by a word of their class, id or role.
-FURNITURE = {"head", "nav", "footer", "aside", "form", "dialog", "menu", "button"}
+# Containers around the article: by element, and perhaps by a word of their class, id or role.
+# Such a word is a hint only; so is a form, which may hold the whole page.
+FURNITURE = {"head", "nav", "footer", "aside", "dialog", "menu", "button"}
 FURNITURE_WORDS = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "sponsor", "sponsored", "promo", "promotion", "banner",
     "cookie", "cookies", "consent", "gdpr", "notice", "alert", "newsletter", "subscribe", "popup", "modal", "overlay",
@@ -27,41 +28,49 @@ FURNITURE_WORDS = {
     "share", "sharing", "social", "widget", "search", "login", "signup",
 }
 ARTICLE = {"article", "main"}
-# These hold the whole page, so their classes say nothing about one part of it.
-WHOLE_PAGE = {"html", "body", "main"}
+# These hold the whole page or article, so their classes say nothing about one part of it, and often differ by page.
+WHOLE = {"html", "body"} | ARTICLE
 # Classes such as "has-sidebar" describe what stands beside or inside a container.
 BESIDE = re.compile(r"\b(?:has|with|without|no)-[a-z-]+")
+# The header of an article, not of the page.
+OWN_HEADER = re.compile(r"\b(?:article|content|entry|post|story)-header\b")
 
 
-def _name(tag: str, attributes: str, in_article: bool) -> tuple[str, bool]:
-    """A container's name with its class, id and role, and whether it is page furniture.
+def _name(tag: str, attributes: str, in_article: bool) -> tuple[str, bool, set[str]]:
+    """A container's name with its class, id and role, whether it is page furniture, and words that hint at it.
 
     A header is furniture of the page, but part of the article when it stands in one.
     """
+    if tag in WHOLE:
+        return tag, False, set()
     found = " ".join("".join(m[1:]).lower() for m in ATTRIBUTE.findall(attributes)) if attributes else ""
-    words = set(re.split(r"[^a-z]+", BESIDE.sub("", found)))
-    if in_article:
-        words.discard("header")
-    name = f"{tag}.{'.'.join(found.split())}" if found else tag
-    furniture = tag in FURNITURE or tag == "header" and not in_article
-    return name, furniture or tag not in WHOLE_PAGE and bool(words & FURNITURE_WORDS)
+    own_header = in_article or OWN_HEADER.search(found) is not None
+    hints = FURNITURE_WORDS.intersection(re.split(r"[^a-z]+", BESIDE.sub("", found)))
+    if own_header:
+        hints.discard("header")
+    if tag == "form":
+        hints.add(tag)
+    name = f"{tag}.{'.'.join(found.replace('/', '|').split())}" if found else tag
+    return name, tag in FURNITURE or tag == "header" and not own_header, hints
 
 
-def blocks(page: str) -> list[tuple[str, str]]:
-    """(containers, text) of every block outside page furniture, in page order.
+def blocks(page: str) -> list[tuple[str, str, list[str]]]:
+    """(containers, text, hints) of every block outside furniture elements, in page order.
+
+    The hints are words of the containers' classes, ids and roles that are common for page furniture.
 
     Character references are decoded and runs of white space are one space.  Tags
     that are never closed end with the container around them.
     """
-    out: list[tuple[str, str]] = []
-    stack: list[tuple[str, str, bool]] = []  # element, path, whether in furniture
+    out: list[tuple[str, str, list[str]]] = []
+    stack: list[tuple[str, str, bool, set[str]]] = []  # element, path, whether in furniture, hints
     text: list[str] = []
 
     def flush() -> None:
         if text:
             joined = " ".join(html.unescape("".join(text)).split())
             if joined and not (stack and stack[-1][2]):
-                out.append((stack[-1][1] if stack else "", joined))
+                out.append((stack[-1][1], joined, sorted(stack[-1][3])) if stack else ("", joined, []))
             text.clear()
 
     at = 0
@@ -84,9 +93,9 @@ def blocks(page: str) -> list[tuple[str, str]]:
                 if level is not None:
                     del stack[level:]
             else:
-                name, furniture = _name(tag, m[3], any(element in ARTICLE for element, _, _ in stack))
-                path, out_of_article = stack[-1][1:] if stack else ("", False)
-                stack.append((tag, f"{path}/{name}", furniture or out_of_article))
+                name, furniture, hints = _name(tag, m[3], any(above[0] in ARTICLE for above in stack))
+                path, out_of_article, above = stack[-1][1:] if stack else ("", False, set())
+                stack.append((tag, f"{path}/{name}", furniture or out_of_article, above | hints))
     if at < len(page):
         text.append(page[at:])
     flush()

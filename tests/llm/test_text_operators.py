@@ -234,6 +234,17 @@ def test_articles_made_of_several_containers_are_whole(spark):
     ]) == [whole, "seven", whole]
 
 
+def test_one_class_word_does_not_drop_an_article(spark):
+    widget = '<div class="elementor-widget elementor-widget-{}">{}</div>'
+    built = widget.format("heading", "<h1>one</h1>") + widget.format("text-editor", "<p>two three four</p>") + widget.format("share-buttons", "Share")
+    assert _articles(spark, [
+        ("http://a.example/1", PAGE.format(built * 3)),
+        ("http://b.example/1", PAGE.format('<article class="post comments-open"><p>five</p></article>')),
+        ("http://c.example/1", f'<form id="search">{PAGE.format("<main class=widget><p>six</p></main>")}</form>'),
+        ("http://d.example/1", PAGE.format('<div class="social"><article>seven</article></div><div class="ad">Buy this, buy that</div>')),
+    ]) == ["\n".join(["one\ntwo three four"] * 3), "five", "six", "seven"]
+
+
 def test_pages_survive_an_archive(spark, scratch):
     long = "é" * 700
     pages = [(1, "u", long), (2, None, long), (3, "w", "short"), (4, "w", "short"), (5, "v", None), (6, "v", long), (7, "v", "z" * 9000)]
