@@ -98,7 +98,8 @@ class Template:
         while stop - start >= self.least * n:
             window = words[start:min(stop, start + 2 * n)]
             first = self._best_start(window)
-            found = align(window[first:first + n + n // 4 + 1], self.words)
+            end, first = first + n + n // 4 + 1, max(first, 0)
+            found = align(window[first:end], self.words)
             if len(found) >= self.least * n:
                 yield len(found) / n, start + first + found[0][0], start + first + found[-1][0]
                 start += first + found[-1][0] + 1
@@ -106,11 +107,14 @@ class Template:
                 start += max(n // 2, 1)
 
     def _best_start(self, window: Sequence[str]) -> int:
-        """Where the template most likely begins: the offset that most of its words agree on."""
+        """Where the template most likely begins: the offset that most of its words agree on.
+
+        It is negative where the template's first words are missing.
+        """
         place: dict[str, list[int]] = {}
         for i, w in enumerate(self.words):
             place.setdefault(w, []).append(i)
-        votes = Counter(i - j for i, w in enumerate(window) for j in place.get(w, ()) if i >= j)
+        votes = Counter(i - j for i, w in enumerate(window) for j in place.get(w, ()))
         return min(votes, key=lambda o: (-votes[o], o)) if votes else 0
 
 

@@ -201,6 +201,19 @@ def test_licenses_are_found_where_they_stand(spark, docs):
     assert license_scan.scan_licenses(docs).count() == docs.count()
 
 
+def _licenses(spark, texts):
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [[(x.license, x.first_word, x.last_word) for x in r.licenses] for r in license_scan.scan_licenses(frame).orderBy("doc_id").collect()]
+
+
+def test_licenses_without_their_first_words_are_found(spark):
+    by_length = {name: text.replace("{", "").replace("}", "").split() for name, text in reversed(license_scan.LICENSE_TEXTS[:5])}
+    for name, missing in (("MIT", 1), ("MIT", 20), ("ISC", 5), ("Apache-2.0", 1)):
+        cut = " ".join(by_length[name][missing:])
+        n = len(license_scan.WORD.findall(cut))
+        assert _licenses(spark, [cut, f"lona ri {cut} su"]) == [[(name, 0, n - 1)], [(name, 2, n + 1)]]
+
+
 PAGE = ('<html><head><title>T</title></head><body><nav><a>Menu</a></nav><div class="cookie-notice">We use cookies</div>{}'
         '<aside>More</aside><div id="comments"><p>Nice!</p></div><footer>&copy;</footer></body></html>')
 
