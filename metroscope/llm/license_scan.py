@@ -3,7 +3,8 @@
 A passage is aligned with a template as follows: words that occur once in both
 are anchors; the longest run of anchors in the same order on both sides is kept;
 the gaps between them are aligned in the same way.  The share of the template's
-words that are aligned is its coverage.
+words that are aligned is its coverage.  Words in braces name the license: they
+must stand in the passage as they are, with no other word between them.
 """
 
 from __future__ import annotations
@@ -65,7 +66,14 @@ def align(text: Sequence[str], template: Sequence[str]) -> list[tuple[int, int]]
 
 class Template:
     def __init__(self, name: str, text: str, least: float):
-        self.name, self.words, self.least = name, WORD.findall(text.lower()), least
+        self.name, self.words, self.least = name, [], least
+        self.phrases: dict[tuple[str, ...], list[int]] = {}  # where each phrase in braces begins
+        for i, part in enumerate(re.split("[{}]", text.lower())):
+            words = WORD.findall(part)
+            if i % 2:
+                self.phrases.setdefault(tuple(words), []).append(len(self.words))
+            self.words += words
+        self.naming = sorted({w for p in self.phrases for w in p}, key=lambda w: (-len(w), w))
         self.vocabulary = set(self.words)
         # Of these words a passage with enough coverage has at least one: too few others are in the template.
         spare = int((1 - least) * len(self.words))
@@ -77,6 +85,22 @@ class Template:
             if n > spare:
                 break
 
+    def may_be_in(self, lower: str) -> bool:
+        """False only where a text in lower case lacks words that every passage has."""
+        if self.naming:
+            return all(w in lower for w in self.naming)
+        return any(w in lower for w in self.needed)
+
+    def _is_named(self, window: Sequence[str], found: list[tuple[int, int]]) -> bool:
+        """Whether every phrase stands where one of its places in the template is aligned."""
+        place = {j: i for i, j in found}
+
+        def stands(phrase: tuple[str, ...], start: int) -> bool:
+            begins = {place[j] - j + start for j in range(start, start + len(phrase)) if j in place}
+            return any(b >= 0 and tuple(window[b:b + len(phrase)]) == phrase for b in begins)
+
+        return all(any(stands(phrase, s) for s in starts) for phrase, starts in self.phrases.items())
+
     def search(self, words: Sequence[str], places: Sequence[int]) -> Iterator[tuple[float, int, int]]:
         """(coverage, first word, last word) of each passage that covers enough of the template.
 
@@ -89,7 +113,8 @@ class Template:
             end = at + 1
             while end < len(places) and places[end] - places[end - 1] <= slack:
                 end += 1
-            yield from self._passage(words, places[at], places[end - 1] + 1)
+            if end - at >= self.least * len(self.words):
+                yield from self._passage(words, places[at], places[end - 1] + 1)
             at = end
 
     def _passage(self, words: Sequence[str], start: int, stop: int) -> Iterator[tuple[float, int, int]]:
@@ -100,7 +125,7 @@ class Template:
             first = self._best_start(window)
             end, first = first + n + n // 4 + 1, max(first, 0)
             found = align(window[first:end], self.words)
-            if len(found) >= self.least * n:
+            if len(found) >= self.least * n and self._is_named(window[first:end], found):
                 yield len(found) / n, start + first + found[0][0], start + first + found[-1][0]
                 start += first + found[-1][0] + 1
             else:
@@ -125,7 +150,7 @@ def scan_licenses(
     """Every document's ``key`` and ``licenses``: license, coverage and first and last word of each passage found.
 
     Words are runs of letters and digits, compared in lower case.  Passages with
-    coverage of ``least`` or more count; where several templates fit one place,
+    coverage of ``least`` or more that name the license count; where several templates fit one place,
     the one with most aligned words does.  One row per input row, repeated rows
     included; null and empty texts have no licenses.
     """
@@ -133,7 +158,7 @@ def scan_licenses(
 
     def scan(document: str) -> list[dict]:
         lower = document.lower()
-        likely = [t for t in templates if any(w in lower for w in t.needed)]
+        likely = [t for t in templates if t.may_be_in(lower)]
         if not likely:
             return []
         words = WORD.findall(lower)

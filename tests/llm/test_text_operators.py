@@ -214,6 +214,21 @@ def test_licenses_without_their_first_words_are_found(spark):
         assert _licenses(spark, [cut, f"lona ri {cut} su"]) == [[(name, 0, n - 1)], [(name, 2, n + 1)]]
 
 
+def test_similar_licenses_are_told_apart(spark):
+    notice = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} License as published by "
+              "the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    expected = {
+        "Released under the BSD License.": [], "Distributed under the MIT License.": ["MIT"],
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+        notice.format("General Public", 2): ["GPL-2.0"], notice.format("General Public", 3): ["GPL-3.0"],
+        notice.format("Lesser General Public", 2.1): ["LGPL-2.1"],
+        "Licensed under CC BY-ND 4.0.": ["CC-BY-ND-4.0"], "Licensed under CC BY 3.0.": ["CC-BY-3.0"], "Licensed under CC BY 2.0.": [],
+        "Licensed under CC BY-NC-SA 4.0. Licensed under CC BY 4.0.": ["CC-BY-NC-SA-4.0", "CC-BY-4.0"],
+        **{text.replace("{", "").replace("}", ""): [name] for name, text in license_scan.LICENSE_TEXTS},
+    }
+    assert [[name for name, _, _ in found] for found in _licenses(spark, list(expected))] == list(expected.values())
+
+
 PAGE = ('<html><head><title>T</title></head><body><nav><a>Menu</a></nav><div class="cookie-notice">We use cookies</div>{}'
         '<aside>More</aside><div id="comments"><p>Nice!</p></div><footer>&copy;</footer></body></html>')
 
