@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from metroscope.llm.shared import dealt_out, running_total, store_step, word_count
+from metroscope.llm.shared import dealt_out, numbered, running_total, store_step, word_count
 from metroscope.llm.word_hashes import mix as scramble
 
 WORD = re.compile(r"[^ \t-\r]+")
@@ -82,13 +82,13 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, max
 def mix_sources(
     docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, max_passes: int = 2,
     block_words: int = BLOCK_WORDS, shard_blocks: int = SHARD_BLOCKS, seed: int = 42,
-    key: str = "doc_id", text: str = "text", source: str = "source",
+    key: str = "doc_id", text: str = "text", source: str = "source", carry: Sequence[str] = (),
 ) -> tuple[DataFrame, DataFrame]:
     """The mix as two tables.
 
     The first has a row for each document: ``key``, ``row`` (its number in this
-    mix), ``size`` in words, ``source``, ``source_size`` and ``target``.  The
-    second lists what the mix takes: output ``shard``, ``slot`` in it, ``pass``,
+    mix), ``size`` in words, ``source``, ``source_size``, ``target`` and the
+    columns of ``docs`` named in ``carry``.  The second lists what the mix takes: output ``shard``, ``slot`` in it, ``pass``,
     ``row``, and the piece of the document, ``first_word`` and ``n_words``.
 
     Repeated rows are documents of their own.  Null is a source like any other.
@@ -96,7 +96,7 @@ def mix_sources(
     give the same mix.
     """
     sized = store_step(docs.select(
-        F.col(key), F.col(source).alias("source"), word_count(F.col(text)).alias("size"), F.crc32(F.coalesce(text, F.lit(""))).alias("crc"),
+        F.col(key), F.col(source).alias("source"), word_count(F.col(text)).alias("size"), F.crc32(F.coalesce(text, F.lit(""))).alias("crc"), *carry,
     ), "sizes")
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("words")), weights, share, max_passes)
     targets = store_step(targets, "targets")
@@ -155,7 +155,7 @@ def mix_sources(
     )
     taken = slots.join(pieces, ["nth", "block"]).where("at < wanted").select(
         "shard", F.struct("nth", "slot").alias("slot"), "pass", "row", "first_word", F.least("n", F.col("wanted") - F.col("at")).alias("n_words"))
-    return placed.select(key, "row", "size", "source", "source_size", "target"), taken
+    return placed.select(key, "row", "size", "source", "source_size", "target", *carry), taken
 
 
 @F.arrow_udf(T.StringType())
@@ -181,15 +181,15 @@ def mixed_documents(
     """The mix as documents with the columns of ``docs``: one row for each pass that takes words of a document.
 
     Its text is what the pass takes, unchanged where that is all of it; ``n_chars``,
-    if there is such a column, is set anew.  Documents with equal keys are told
-    apart by source and size in words only, so give every document a key of its own.
+    if there is such a column, is set anew.  Rows with equal or null keys are
+    documents of their own.
     """
-    documents, taken = mix_sources(docs, weights, share, max_passes, key=key, text=text, source=source, **options)
-    rows = documents.select("row", F.col(key).alias("_key"), "size")
+    rows = numbered(docs)
+    documents, taken = mix_sources(rows, weights, share, max_passes, key=key, text=text, source=source, carry=["_nth"], **options)
     passes = taken.groupBy("row", "pass").agg(
         F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("_spans"), F.sum("n_words").alias("_taken")
-    ).join(rows, "row").select("_key", F.col("size").alias("_size"), "_spans", "_taken")
-    found = docs.select(F.struct("*").alias("_row"), F.col(key).alias("_key")).join(passes, "_key")
+    ).join(documents.select("row", "_nth", "size"), "row").select("_nth", F.col("size").alias("_size"), "_spans", "_taken")
+    found = rows.select(F.struct(*docs.columns).alias("_row"), "_nth").join(passes, "_nth")
     whole = F.col("_taken") == F.col("_size")
     parts = found.where(~whole).withColumn("_text", _cut(F.col(f"_row.{text}"), F.col("_spans")))
     found = found.where(whole).withColumn("_text", F.col(f"_row.{text}")).unionByName(parts)

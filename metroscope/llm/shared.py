@@ -27,6 +27,11 @@ def store_step(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """``df`` as a stored table with ``_nth``, a number of each row that stays the same however often it is read."""
+    return store_step(df.withColumn("_nth", F.monotonically_increasing_id()), "numbered")
+
+
 def dealt_out(df: DataFrame, *keys: str) -> DataFrame:
     """``df`` in as many partitions as shuffles have, in turn or by ``keys``.
 

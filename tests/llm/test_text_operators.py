@@ -161,6 +161,14 @@ def test_mix_meets_targets_and_repeats(docs, rows, none):
     assert mixture.mixed_documents(none).count() == 0
 
 
+def test_mix_takes_rows_with_equal_or_null_keys_one_by_one(spark):
+    texts = [" ".join(f"w{i}x{j}" for j in range(5 + 9 * i)) for i in range(8)]
+    frame = spark.createDataFrame([(None if i < 4 else 7, t, "s") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    mixed = mixture.mixed_documents(frame, weights=(1,), share=2, max_passes=2, block_words=16)
+    assert Counter((r.doc_id, w) for r in mixed.collect() for w in r.text.split()) == {
+        (None if i < 4 else 7, w): 2 for i, t in enumerate(texts) for w in t.split()}
+
+
 def test_permutation_visits_every_index_once():
     for n in (1, 2, 3, 17, 1000):
         found = mixture.permute(np.arange(n, dtype=np.uint64), np.full(n, n, np.uint64), np.full(n, 9, np.uint64))
