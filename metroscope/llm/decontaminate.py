@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metroscope.llm.shared import store_step
+from metroscope.llm.shared import numbered, store_step
 from metroscope.llm.word_hashes import gram_hashes, slices, word_hashes
 
 WINDOW = 10
@@ -170,7 +170,8 @@ def find_benchmark(
     )
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that share no window with an item; rows with a null key stay."""
-    hit = find_benchmark(docs, items, window, key=key, text=text).where("n_hit > 0").select(key).distinct()
-    return docs.join(hit, key, "left_anti")
+def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that share no window with an item, each judged by its own text."""
+    rows = numbered(docs)
+    hit = find_benchmark(rows, items, window, key="_nth", text=text).where("n_hit > 0").select("_nth")
+    return rows.join(hit, "_nth", "left_anti").select(*docs.columns)

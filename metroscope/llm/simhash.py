@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metroscope.llm.components import connected_components
-from metroscope.llm.shared import store_step
+from metroscope.llm.shared import numbered, store_step
 
 BITS = 64
 SEED = 42
@@ -217,7 +217,10 @@ def near_duplicates(
 def keep_one(docs: DataFrame, shingle: int = 3, radius: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one document of each group of near duplicates, the one with the smallest key.
 
-    Of several rows with that key one stays.  Rows with a null key stay.
+    Rows with equal or null keys are documents of their own; a null key counts as the largest.
     """
-    kept = near_duplicates(docs, shingle, radius, key, text).where(f"{key} = component_id").select(key).distinct()
-    return docs.join(kept, key, "left_semi").dropDuplicates([key]).unionByName(docs.where(F.col(key).isNull()))
+    rows = numbered(docs)
+    groups = near_duplicates(rows, shingle, radius, "_nth", text).select("_nth", "component_id")
+    first = F.min(F.struct(F.col(key).isNull(), F.col(key), F.col("_nth")))["_nth"]
+    kept = groups.join(rows.select("_nth", key), "_nth").groupBy("component_id").agg(first.alias("_nth"))
+    return rows.join(kept, "_nth", "left_semi").select(*docs.columns)

@@ -144,6 +144,17 @@ def test_benchmark_overlap_equals_all_windows(spark, docs, rows, none):
     assert decontaminate.find_benchmark(none, spark.createDataFrame(items, "item_id long, text string")).count() == 0
 
 
+def test_copies_and_overlap_are_judged_by_row(spark):
+    """Keys that are null or shared by different texts decide nothing."""
+    a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
+    frame = spark.createDataFrame([(None, a), (None, a), (1, b), (1, c), (2, c)], "doc_id long, text string")
+    kept = simhash.keep_one(frame)
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == [(a, None), (b, 1), (c, 1)]
+    items = spark.createDataFrame([("i", a), ("j", b)], "item_id string, text string")
+    clean = decontaminate.drop_contaminated(frame, items)
+    assert clean.columns == frame.columns and sorted((r.text, r.doc_id) for r in clean.collect()) == [(c, 1), (c, 2)]
+
+
 def test_mix_meets_targets_and_repeats(docs, rows, none):
     documents, taken = mixture.mix_sources(docs, block_words=16, shard_blocks=8)
     size, got = {r.row: r for r in documents.collect()}, Counter()
