@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from metroscope.llm.shared import WHITE_SPACE
 
-# Frequent function words of English, German, French and Spanish.
+# Frequent function words of these languages: English, German, French and Spanish.
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
 STOP_WORDS = (
     "the", "be", "to", "of", "and", "that", "have", "with", "in", "is", "for", "on", "it", "this",
     "der", "die", "das", "und", "von", "zu", "mit", "sich", "ist", "nicht", "ein", "eine", "den",
@@ -26,20 +27,24 @@ STOP_WORDS = (
 
 @dataclass(frozen=True)
 class Rule:
-    """A text passes when ``low <= measure <= high``; ``measure`` is SQL over the measured columns."""
+    """A text passes when ``low <= measure <= high``; ``measure`` is SQL over the measured columns.
+
+    With ``languages``, texts known to be in another language pass as well.
+    """
 
     name: str
     measure: str
     low: float = float("-inf")
     high: float = float("inf")
+    languages: tuple[str, ...] = ()
 
 
 RULES = (
-    Rule("length", "n_words", 50, 1_000_000),
+    Rule("length", "n_words", low=50),
     Rule("repeated words", "n_repeat_words / n_words", high=0.5),
     Rule("word length", "word_chars / n_words", 2, 15),
     Rule("symbols", "n_symbols / n_words", high=0.1),
-    Rule("stop words", "n_stop_words", low=2),
+    Rule("stop words", "n_stop_words", low=2, languages=STOP_WORD_LANGUAGES),
     Rule("repeated lines", "n_dup_lines / n_lines", high=0.5),
     Rule("bullet lines", "n_bullet_lines / n_lines", high=0.9),
     Rule("cut-off lines", "n_cut_lines / n_lines", high=0.3),
@@ -91,16 +96,21 @@ def verdict(rules: Sequence[Rule] = RULES) -> Column:
     for rule in rules:
         value = F.coalesce(F.expr(f"try_divide({rule.measure.replace(' / ', ', ')})") if " / " in rule.measure
                            else F.expr(rule.measure), F.lit(0.0))
-        passed = passed & value.between(float(rule.low), float(rule.high))
+        holds = value.between(float(rule.low), float(rule.high))
+        if rule.languages:
+            holds = holds | ~F.coalesce(F.col("_lang").isin(*rule.languages), F.lit(True))
+        passed = passed & holds
     return passed
 
 
-def _judged(docs: DataFrame, rules: Sequence[Rule], text: str) -> DataFrame:
+def _judged(docs: DataFrame, rules: Sequence[Rule], text: str, lang: str) -> DataFrame:
     """``_row`` (the input row), the measures of its text and ``kept``."""
     split = docs.select(
         F.struct("*").alias("_row"), F.coalesce(F.col(text), F.lit("")).alias("_text"),
+        # "en-GB" is "en"
+        F.regexp_extract(F.lower(F.col(lang)), "^[a-z]*", 0).alias("_lang") if lang in docs.columns else F.lit(None).cast("string").alias("_lang"),
     ).withColumn("_spaced", F.expr(f"translate(_text, '{WHITE_SPACE}', '      ')")).select(
-        "_row", "_text", "_spaced",
+        "_row", "_lang", "_text", "_spaced",
         F.expr("array_remove(split(_spaced, ' '), '')").alias("_words"),
         F.expr(f"filter(split(_text, '\\n'), l -> btrim(l, '{WHITE_SPACE}') != '')").alias("_lines"),
     )
@@ -110,18 +120,21 @@ def _judged(docs: DataFrame, rules: Sequence[Rule], text: str) -> DataFrame:
     return measured.withColumn("kept", verdict(rules))
 
 
-def with_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, key: str = "doc_id", text: str = "text") -> DataFrame:
+def with_quality(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, key: str = "doc_id", text: str = "text", lang: str = "lang",
+) -> DataFrame:
     """``key`` of each document with its measures and ``kept``, the rules' verdict.
 
     One row per input row, repeated rows included.  A null or empty text has no
-    words and is not kept; a null key stays null.  Other columns play no part.
+    words and is not kept; a null key stays null.  Of the other columns only
+    ``lang`` plays a part, if there is one: rules for some languages spare others.
     """
-    return _judged(docs.select(key, text), rules, text).select(
+    return _judged(docs.select(key, text, *[c for c in docs.columns if c == lang]), rules, text, lang).select(
         f"_row.{key}", *MEASURES, "kept")
 
 
-def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text") -> DataFrame:
+def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text", lang: str = "lang") -> DataFrame:
     """The rows of ``docs`` whose text passes the rules, with exactly their own columns."""
     # A filter on plain columns moves below the measures and repeats them many times over; one on a row number stays.
-    judged = _judged(docs, rules, text).select("_row", "kept", F.monotonically_increasing_id().alias("_nth"))
+    judged = _judged(docs, rules, text, lang).select("_row", "kept", F.monotonically_increasing_id().alias("_nth"))
     return judged.where("kept and _nth >= 0").select("_row.*")

@@ -59,6 +59,15 @@ def test_quality_measures_equal_a_plain_count(docs, rows, none):
     assert quality.with_quality(none).count() == 0
 
 
+def test_long_texts_and_other_languages_are_kept(spark):
+    plain = " ".join(f"слово{i}" for i in range(60))
+    frame = spark.createDataFrame([(1, plain, "ru"), (2, plain, "en-GB"), (3, plain, None)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in quality.keep_good(frame).collect()} == {1}
+    assert {r.doc_id for r in quality.with_quality(frame).where("kept").collect()} == {1}
+    measures = dict.fromkeys(quality.MEASURES, 0) | {"n_words": 2_000_000, "word_chars": 9_000_000, "n_stop_words": 9, "n_lines": 9, "_lang": "en"}
+    assert spark.createDataFrame([measures]).select(quality.verdict()).first()[0]
+
+
 def test_shared_lines_go_and_others_stay(docs, rows, none):
     sites = defaultdict(set)
     for _, text, _, source, *_ in rows:
