@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metroscope.llm import (
-    archive, decontaminate, extraction, license_scan, line_dedup, mixture, quality, sharding, simhash, token_store,
+    archive, decontaminate, extraction, license_scan, line_dedup, mixture, phrases, quality, repeats, sharding, simhash, token_store,
 )
 from metroscope.session import fresh_folder
 
@@ -106,6 +106,17 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer: str | None =
     return _encoded(_table(spark, data_dir, "documents"), tokenizer)
 
 
+def text_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that earlier documents have."""
+    found = repeats.remove_repeats(_table(spark, data_dir, "documents"))
+    return found.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.collocations(_table(spark, data_dir, "documents"), least=30, top=2000)
+
+
 # The same operators as stages of a pipeline: (spark, docs, data_dir) -> DataFrame with the columns of docs.
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
