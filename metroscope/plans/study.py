@@ -279,3 +279,45 @@ def write_reports(
     for step in ("employment", "housing", "population", "median_pay"):
         STEP_FUNCTIONS[step](run)
     return outputs_catalog(run)
+
+
+#: The study's results and the stored outputs that hold them, with a condition where an output holds more.
+RESULTS = {
+    "annual_employment": ("employment/all",),
+    "june_home_value": ("housing/all",),
+    "population_metric": ("population/all_named",),
+    "median_hourly_pay": ("median_pay/all",),
+    "employment_report": ("employment/top", "employment/bottom"),
+    "housing_report": ("housing/top", "housing/bottom"),
+    "population_report": ("population/top", "population/bottom"),
+    "employment_ranked_yearly": ("employment/ranked_yearly",),
+    "housing_ranked_yearly": ("housing/ranked_yearly",),
+    "population_ranked_yearly": ("population/ranked_yearly",),
+    "employment_growth_by_year": ("employment/growth_by_year",),
+    "metrics_panel": ("panel/panel.csv",),
+    "regression_sweep": ("models/fits",),
+    "population_two_feature_fit": ("models/two_feature_fit",),
+    "population_holdout_predictions": ("models/holdout_predictions",),
+    "employment_rejects": ("employment/rejects",),
+    "pay_rejects": ("median_pay/rejects",),
+}
+PARTS = {"regression_sweep": "slice <> 'train_split'"}
+
+
+def study_outputs_catalog(
+    spark: SparkSession, data_dir: str, out_root: str | None = None, config: StudyConfig = DEFAULT
+) -> DataFrame:
+    """Run the whole study and list its results with the number of rows stored for each.
+
+    A result that is stored in several outputs is one row; one without rows has 0.
+    """
+    root = out_root or fresh_folder(spark, "study")
+    run_study(spark, data_dir, root, config, with_selection=False)
+    counts = None
+    for result, outputs in RESULTS.items():
+        for output in outputs:
+            path = f"{root}/{output}"
+            stored = read_panel_csv(spark, path) if output.endswith(".csv") else read_table_at(spark, path)
+            part = stored.where(PARTS.get(result, "true")).agg(F.count(F.lit(1)).alias("n")).select(F.lit(result).alias("result"), "n")
+            counts = part if counts is None else counts.unionByName(part)
+    return counts.groupBy("result").agg(F.sum("n").alias("row_count"))
