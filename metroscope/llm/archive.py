@@ -18,7 +18,8 @@ def archive_pages(pages: DataFrame, path: str, key: str = "page_id", url: str =
     Of pages with equal payloads of ``LEAST_REVISIT`` bytes or more, the one with
     the largest key is a response and the others revisit it; all others are
     responses.  A null page is an empty payload, a null url leaves its header out.
-    Repeated rows with one key are all responses if their key is the largest.
+    Repeated rows with one key are all responses if their key is the largest;
+    rows with one key and different payloads are judged by their own payload.
     """
     warc.register(pages.sparkSession)
     pages = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.encode(F.coalesce(F.col(html), F.lit("")), "UTF-8").alias("payload"))
@@ -29,9 +30,9 @@ def archive_pages(pages: DataFrame, path: str, key: str = "page_id", url: str =
     )
     revisits = (
         pages.where(F.col("payload_length") >= LEAST_REVISIT).select("key", "payload_digest").join(copied, "payload_digest")
-        .where("key < original").select("key", "original").distinct()
+        .where("key < original").select("key", "payload_digest", "original").distinct()
     )
-    records = pages.join(revisits, "key", "left").select(
+    records = pages.join(revisits, ["key", "payload_digest"], "left").select(
         F.when(F.col("original").isNull(), "response").otherwise("revisit").alias("record_type"),
         F.concat(F.lit(f"<{ID}"), F.coalesce(F.col("key").cast("string"), F.lit("")), F.lit(">")).alias("record_id"),
         "url", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"), "payload_digest", "payload_length",

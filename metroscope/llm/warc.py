@@ -117,8 +117,8 @@ class WarcReader(DataSourceReader):
     def pushFilters(self, filters: list[Filter]) -> Iterable[Filter]:
         """Takes equality and lists of values on header columns; leaves the rest to Spark."""
         for f in filters:
-            column = f.attribute[0] if len(f.attribute) == 1 and f.attribute[0] in HEADERS else None
-            if column and isinstance(f, EqualTo | In):
+            column = f.attribute[0] if isinstance(f, EqualTo | In) and len(f.attribute) == 1 else None
+            if column in HEADERS:
                 values = set(f.value) if isinstance(f, In) else {f.value}
                 self.wanted[column] = self.wanted.get(column, values) & values
             else:
