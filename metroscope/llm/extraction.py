@@ -8,7 +8,8 @@ occurrence vectors are recognised by a sum of hashes, so vectors are never
 gathered, however many pages a host has.  Classes whose tokens stand inside each
 other or inside a class already accepted are nested into the template; what is
 left between template tokens are its slots.  The article is all that stands in
-the template's containers marked up as such, or else all slots together.
+the template's containers marked up as such, or else all slots together, without
+the text that the template repeats on most pages, such as menus.
 Containers whose class, id or role has a word that is common for page furniture
 are left out, unless containers with that word hold most of the host's text.
 """
@@ -20,11 +21,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from metroscope.llm.html_blocks import blocks
+from metroscope.llm.html_blocks import READERS_WORDS, blocks
 from metroscope.llm.shared import store_step
 
 #: A class belongs to a host's template if it is on this part of its pages.
 LEAST_SHARE = 0.05
+#: Text belongs to the template if it stands in the same container on more than half of a host's pages, at least this many.
+LEAST_PAGES = 3
 
 BLOCKS = T.ArrayType(T.StructType([
     T.StructField("slot", T.StringType()), T.StructField("text", T.StringType()), T.StructField("hints", T.ArrayType(T.StringType()))]))
@@ -40,6 +43,7 @@ def page_blocks(pages: pa.Array) -> pa.Array:
 def main_words(pages: DataFrame) -> DataFrame:
     """``host`` and ``usual``, the hints that say nothing there: their containers hold over half of the host's text.
 
+    Words for readers' comments always count.
     Text that is repeated on many pages, such as notices, counts once.
     """
     texts = pages.select("host", F.explode("blocks").alias("b")).select(
@@ -47,7 +51,24 @@ def main_words(pages: DataFrame) -> DataFrame:
     words = texts.select("host", "n", F.explode(F.array_append("hints", F.lit(""))).alias("word")).groupBy("host", "word").agg(F.sum("n").alias("n"))
     return words.groupBy("host").agg(
         F.max(F.when(F.col("word") == "", F.col("n"))).alias("all"), F.collect_list(F.struct("word", "n")).alias("words"),
-    ).select("host", F.filter("words", lambda w: (w["word"] != "") & (2 * w["n"] > F.col("all")))["word"].alias("usual"))
+    ).select("host", F.filter("words", lambda w: ~w["word"].isin("", *READERS_WORDS) & (2 * w["n"] > F.col("all")))["word"].alias("usual"))
+
+
+def _mark(block: Column) -> Column:
+    return F.xxhash64(block["slot"], block["text"])
+
+
+def template_text(pages: DataFrame) -> DataFrame:
+    """``host`` and ``repeated``, marks of the blocks that stand on most of its pages.
+
+    Pages with the same text count once, so copies of an article are not taken for
+    template.  Of a host only as many blocks can be on most pages as two pages have.
+    """
+    content = F.xxhash64(F.col("blocks.text"))
+    each = pages.where(F.size("blocks") > 0).select("host", content.alias("content"), F.explode(F.transform("blocks", _mark)).alias("mark")).distinct()
+    found = each.groupBy("host", "mark").agg(F.count("*").alias("n"))
+    total = pages.where(F.size("blocks") > 0).select("host", content.alias("content")).distinct().groupBy("host").agg(F.count("*").alias("all"))
+    return found.where(F.col("n") >= LEAST_PAGES).join(total, "host").where("2 * n > all").groupBy("host").agg(F.collect_list("mark").alias("repeated"))
 
 
 def article_slots(pages: DataFrame) -> DataFrame:
@@ -90,7 +111,7 @@ def extract_articles(pages: DataFrame, key: str = "page_id", url: str = "url", h
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and
     comments are left out.  A page without any of its host's marked articles gives
-    all text outside such furniture.  One row per input row, repeated rows included; null
+    all text outside such furniture that is not on most pages of the host.  One row per input row, repeated rows included; null
     and empty pages have an empty text, pages without a host share one template.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
@@ -104,6 +125,9 @@ def extract_articles(pages: DataFrame, key: str = "page_id", url: str = "url", h
     parts = parsed.join(usual, "host", "left").withColumn("clear", clear).withColumn(
         "blocks", F.when(F.size("clear") > 0, F.col("clear")).otherwise(marked)).drop("clear", "usual")
     slots = store_step(article_slots(parts), "article-slots")
-    article = F.get(F.filter("articles", lambda a: F.exists("blocks", lambda b: _within(b, a))), F.lit(0))
-    return parts.join(slots, "host", "left").withColumn("article", article).select(
-        key, url, F.array_join(F.filter("blocks", lambda b: F.col("article").isNull() | _within(b, F.col("article")))["text"], "\n").alias("text"))
+    found = F.filter("blocks", lambda b: F.exists("articles", lambda a: _within(b, a)))
+    own = F.filter("blocks", lambda b: ~F.array_contains("repeated", _mark(b)))
+    chosen = F.when(F.size("found") > 0, F.col("found")).when(F.size("own") > 0, F.col("own")).otherwise(F.col("blocks"))
+    return (
+        parts.join(slots, "host", "left").join(store_step(template_text(parts), "template-text"), "host", "left")
+        .withColumn("found", found).withColumn("own", own).select(key, url, F.array_join(chosen["text"], "\n").alias("text")))

@@ -27,11 +27,13 @@ FURNITURE_WORDS = {
     "header", "masthead", "footer", "contentinfo", "comment", "comments", "disqus", "replies", "related", "recommended",
     "share", "sharing", "social", "widget", "search", "login", "signup",
 }
+# What readers wrote is never the article, however much of it there is.
+READERS_WORDS = {"comment", "comments", "disqus", "replies"}
 ARTICLE = {"article", "main"}
 # These hold the whole page or article, so their classes say nothing about one part of it, and often differ by page.
 WHOLE = {"html", "body"} | ARTICLE
 # Classes such as "has-sidebar" describe what stands beside or inside a container.
-BESIDE = re.compile(r"\b(?:has|with|without|no)-[a-z-]+")
+BESIDE = re.compile(r"\b(?:has|with|without|no)-[a-z-]+|\bcomments?-(?:open|closed)\b")
 # The header of an article, not of the page.
 OWN_HEADER = re.compile(r"\b(?:article|content|entry|post|story)-header\b")
 
@@ -81,6 +83,8 @@ def blocks(page: str) -> list[tuple[str, str, list[str]]]:
         if m[2] is None:
             continue
         closing, tag = m[1] == "/", m[2].lower()
+        if tag == "svg" and m[3].rstrip().endswith("/"):  # empty, unlike HTML's own elements with such a slash
+            continue
         if tag in RAW and not closing:
             end = re.compile(f"</{tag}\\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
