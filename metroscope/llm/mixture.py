@@ -153,7 +153,8 @@ def mix_sources(
             order(F.least("index", F.greatest(F.col("blocks") - 2, F.lit(0))), F.greatest(F.col("blocks") - 1, F.lit(1)), F.xxhash64(F.lit(seed), "nth", "pass"))))
         .select("shard", "nth", "slot", "pass", "block", "wanted")
     )
-    taken = slots.join(pieces, ["nth", "block"]).where("at < wanted").select(
+    # Both sides grow with the corpus, though slots look small until they are expanded: never broadcast one.
+    taken = slots.join(pieces.hint("merge"), ["nth", "block"]).where("at < wanted").select(
         "shard", F.struct("nth", "slot").alias("slot"), "pass", "row", "first_word", F.least("n", F.col("wanted") - F.col("at")).alias("n_words"))
     return placed.select(key, "row", "size", "source", "source_size", "target", *carry), taken
 
