@@ -15,7 +15,9 @@ import json
 import os
 import uuid
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +32,19 @@ from metroscope.llm.word_hashes import slices
 MAGIC = b"TOKENWM1"
 #: Ids after which a shard is closed; a longer document has a shard of its own.
 SHARD_TOKENS = 1 << 23
-#: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED = 1_500_000
-
+#: Bytes of words and their ids that a worker remembers, at most twice over.
+REMEMBERED_BYTES = 64 << 20
+#: Memory that an entry takes besides its word and ids.
+ENTRY_BYTES = 150
+
+#: Lower-case words that show how a tokenizer treats such words.
+PROBES = ("a", "word", "tokenizer", "xqzjvk", "internationalisation", "été", "größenwahn", "ñandú", "слово", "漢字")
+# Byte-level models write a byte as a character: itself if it can be seen, else one from 256 on.
+_SEEN = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_NAMES = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _SEEN)}
+
+_SPACE = np.zeros(256, bool)
+_SPACE[[9, 10, 11, 12, 13, 32]] = True
 _ENCODERS: dict[int, WordEncoder] = {}
 
 
@@ -40,7 +52,8 @@ class WordEncoder:
     """Encodes texts word by word, each distinct word once.
 
     For tokenizers that split at white space and drop it: the ids of a text are
-    then those of its words in a row.
+    then those of its words in a row.  Words are remembered in two generations:
+    when the new one is full, the old one is forgotten, but for the words used since.
     """
 
     def __init__(self, spec: str):
@@ -50,20 +63,43 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(spec)
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.kind = "<u2" if max(vocabulary.values()) < 1 << 16 else "<u4"
-        self.known: dict[bytes, bytes] = {}
+        self.new: dict[bytes, bytes] = {}
+        self.old: dict[bytes, bytes] = {}
+        self.new_bytes = 0
         # Whether an id is the last of a word, for models that mark this in their vocabulary.
         suffix = json.loads(spec)["model"].get("end_of_word_suffix")
         self.last = np.zeros(max(vocabulary.values()) + 1, bool)
         self.last[[i for t, i in vocabulary.items() if suffix and t.endswith(suffix)]] = True
         # Whether case and a comma or full stop behind a word change nothing about the word's own ids.
-        plain, comma, both = self._ids(["word", ",", "Word,"])
+        plain, comma, stop, both = self._ids(["word", ",", ".", "Word,"])
         self.folds = both.tolist() == [*plain, *comma]
+        # Whether the model by itself gives a plain word's ids, so that the steps before it can be spared.
+        self.model = self.tokenizer.model
+        self.direct = all(self._plain_ids(w.encode()) == ids.tobytes() for w, ids in zip(PROBES, self._ids(list(PROBES))))
+        self.marks = {b",": comma.tobytes(), b".": stop.tobytes()}
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, self.kind) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _plain_ids(self, word: bytes) -> bytes:
+        tokens = self.model.tokenize(word.decode("latin-1").translate(_BYTE_NAMES))
+        return array("H" if self.kind == "<u2" else "I", [t.id for t in tokens]).tobytes()
+
+    def _remember(self, word: bytes, ids: bytes) -> None:
+        self.new[word] = ids
+        self.new_bytes += len(word) + len(ids) + ENTRY_BYTES
+
     def _learn(self, words: list[bytes]) -> None:
         """Adds the words' ids.  Words of letters go many in one text, told apart by the ids that end a word."""
+        if self.direct:
+            rest = []
+            for word in words:
+                text = word.decode()
+                if text.isalpha() and text == text.lower() and is_normalized("NFC", text):
+                    self._remember(word, self._plain_ids(word))
+                else:
+                    rest.append(word)
+            words = rest
         texts = [w.decode() for w in words]
         letters = [i for i, t in enumerate(texts) if t.isalpha() and t.lower().isalpha()] if self.last.any() else []
         runs = [letters[i:i + 64] for i in range(0, len(letters), 64)]
@@ -75,35 +111,77 @@ class WordEncoder:
                 continue
             raw, size, at = ids.tobytes(), ids.itemsize, 0
             for i, stop in zip(run, (stops * size).tolist()):
-                self.known[words[i]] = raw[at:stop]
+                self._remember(words[i], raw[at:stop])
                 at = stop
         rest = sorted(alone)
         for i, ids in zip(rest, self._ids([texts[i] for i in rest])):
-            self.known[words[i]] = ids.tobytes()
-
-    def _learn_folded(self, words: set[bytes]) -> None:
-        """As ``_learn``, but variants of an ASCII word in case or a comma or full stop behind it share its ids."""
-        stems = {}
-        for word in words:
-            stem = word[:-1] if word[-1:] in (b",", b".") else word
-            if stem.isalpha():
-                stems[word] = stem.lower()
-        base = words.difference(stems).union(stems.values(), (b",", b".")).difference(self.known)
-        self._learn(list(base))
-        known = self.known
-        for word, stem in stems.items():
-            known[word] = known[stem] if len(word) == len(stem) else known[stem] + known[word[-1:]]
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Each text's ids as bytes of type ``kind``."""
-        words = [t.split() for t in texts]
-        new = set().union(*words).difference(self.known)
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known = {}
-            new = set().union(*words)
-        if new:
-            self._learn_folded(new) if self.folds else self._learn(list(new))
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+            self._remember(words[i], ids.tobytes())
+
+    def _lookup(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word.
+
+        Variants of an ASCII word in case, or with a comma or full stop behind it,
+        are looked up as one where the tokenizer treats them alike.
+        """
+        if self.new_bytes > REMEMBERED_BYTES:
+            self.old, self.new, self.new_bytes = self.new, {}, 0
+        marked: list[tuple[int, bytes]] = []
+        if self.folds:
+            stems = []
+            for i, word in enumerate(words):
+                if word.isalpha():
+                    stems.append(word.lower())
+                elif word[-1] in b",." and word[:-1].isalpha():
+                    stems.append(word[:-1].lower())
+                    marked.append((i, word[-1:]))
+                else:
+                    stems.append(word)
+        else:
+            stems = words
+        new, old = self.new, self.old
+        found = list(map(new.get, stems))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        unknown = set()
+        for stem in {stems[i] for i in missing}:
+            if stem in old:
+                self._remember(stem, old[stem])
+            else:
+                unknown.add(stem)
+        if unknown:
+            self._learn(list(unknown))
+        for i in missing:
+            found[i] = new[stems[i]]
+        for i, mark in marked:
+            found[i] += self.marks[mark]
+        return found
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each text has.
+
+        Arrow finds the distinct words, so Python touches each of them once for many texts.
+        """
+        offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
+        bounds = offsets - offsets[0]
+        inside = ~_SPACE[data]
+        begins = inside.copy()
+        begins[1:] &= ~inside[:-1]
+        first = bounds[:-1][bounds[:-1] < len(data)]
+        begins[first] = inside[first]
+        starts = np.flatnonzero(begins)
+        # Each word with the white space behind it, up to the next word.
+        words = pa.Array.from_buffers(pa.large_binary(), len(starts), [
+            None, pa.py_buffer(np.r_[starts, len(data)].astype(np.int64)), pa.py_buffer(data)]).dictionary_encode()
+        _, ends, distinct = words.dictionary.buffers()
+        distinct = distinct.to_pybytes() if distinct else b""
+        ends = np.frombuffer(ends, np.int64)[:len(words.dictionary) + 1].tolist()
+        found = self._lookup([distinct[a:b].rstrip() for a, b in zip(ends, ends[1:])])
+        which = words.indices.to_numpy()
+        size = np.array([len(x) for x in found], np.int64) // np.dtype(self.kind).itemsize
+        upto = np.r_[0, np.cumsum(size[which])]
+        shift = (np.cumsum(size) - size)[which] - upto[:-1]
+        ids = np.frombuffer(b"".join(found), self.kind)[np.repeat(shift, size[which]) + np.arange(upto[-1])]
+        return ids, np.diff(upto[np.searchsorted(starts, bounds)])
 
 
 def _encoder(spec: str) -> WordEncoder:
@@ -115,6 +193,11 @@ def _encoder(spec: str) -> WordEncoder:
     return _ENCODERS[key]
 
 
+def _release_encoders() -> None:
+    """Frees what a worker remembers from encoding, as it may live on for other tasks."""
+    _ENCODERS.clear()
+
+
 def _write_shard(path: str, ids: np.ndarray, documents: pa.Table) -> None:
     """One file: magic, length of the directory, directory (JSON), sections."""
     width = max(int(ids.max()).bit_length(), 1) if len(ids) else 1
@@ -165,29 +248,29 @@ def write_tokens(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(spec.value)
-        end = np.array([end_id], encoder.kind).tobytes()
-        ids: list[bytes] = []
+        ids: list[np.ndarray] = []
         keys: list[pa.Array] = []
-        sizes: list[int] = []
-        written = 0
+        sizes: list[np.ndarray] = []
+        written = held = 0
 
         def close() -> pa.RecordBatch:
-            nonlocal ids, keys, sizes, written
+            nonlocal ids, keys, sizes, written, held
             name = f"{path}/{uuid.uuid4().hex}.tokens"
-            documents = pa.table({"key": pa.chunked_array(keys), "n_tokens": pa.array(sizes, pa.int64())})
-            _write_shard(name, np.frombuffer(b"".join(ids), encoder.kind), documents)
+            documents = pa.table({"key": pa.chunked_array(keys), "n_tokens": pa.array(np.concatenate(sizes))})
+            _write_shard(name, np.concatenate(ids), documents)
             row = pa.record_batch({"first": keys[0][:1], "nth": pa.array([written], pa.int32()), "file": pa.array([name]),
-                                   "n_documents": pa.array([len(sizes)], pa.int64()), "n_tokens": pa.array([sum(sizes)], pa.int64())})
-            ids, keys, sizes, written = [], [], [], written + 1
+                                   "n_documents": pa.array([len(documents)], pa.int64()), "n_tokens": pa.array([held], pa.int64())})
+            ids, keys, sizes, written, held = [], [], [], written + 1, 0
             return row
 
         for batch in batches:
             for at, texts in slices(batch.column(1)):
-                more = [x + end for x in encoder.encode(texts.to_pylist())]
-                ids += more
+                found, size = encoder.encode(texts)
+                ids.append(np.insert(found, np.cumsum(size), end_id))
                 keys.append(batch.column(0).slice(at, len(texts)))
-                sizes += [len(x) // len(end) for x in more]
-                if sum(sizes) >= shard_tokens:
+                sizes.append(size + 1)
+                held += len(ids[-1])
+                if held >= shard_tokens:
                     yield close()
         if sizes:
             yield close()
@@ -212,15 +295,16 @@ def read_documents(
     names = [c.split()[0] for c in columns.split(", ")]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _release_encoders()
         for batch in batches:
             for file, start in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 shard = TokenShard(file)
-                ids = shard.ids.values()
+                ids = shard.ids.values("<u2" if shard.ids.width <= 16 else "<u4")
                 n = shard.documents.column("n_tokens").to_numpy()
                 stops = np.cumsum(n)
                 for at in range(0, len(n), 1024):
                     part = slice(at, at + 1024)
-                    made = zip(*(of(ids[b - k:b]) for b, k in zip(stops[part], n[part])))
+                    made = zip(*(of(ids[b - k:b].astype("<u4")) for b, k in zip(stops[part], n[part])))
                     yield pa.record_batch(
                         [shard.documents.column("key").slice(at, 1024).combine_chunks(), pa.array(start + stops[part] - n[part]),
                          pa.array(n[part]), *(pa.array(list(m)) for m in made)], ["doc_id", "start", "n_tokens", *names])
