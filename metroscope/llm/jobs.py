@@ -108,7 +108,7 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer: str | None =
 
 def text_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 50-byte strings that earlier documents have."""
-    found = repeats.remove_repeats(_table(spark, data_dir, "documents"))
+    found = repeats.remove_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"))
     return found.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 

@@ -6,7 +6,7 @@ at neighbouring places and share their lowest gram travel together as one piece
 of text, and equal strings have equal lowest grams, so they meet in one bucket.
 
 A bucket is sorted in two ways, as suffix arrays are: a multikey quicksort
-orders the strings by their first bytes, eight at a time; the groups that still
+orders the strings by their first bytes, four at a time; the groups that still
 agree then go into blind tries, which look only at places where the members of
 a group differ.  Strings that reach a leaf together are equal.
 
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,12 +30,12 @@ from metroscope.llm.word_hashes import mix
 
 SPAN = 50
 GRAM = 8
-#: Words of eight bytes by which all strings are sorted before tries take over.
-SHALLOW = 2
+#: Words of four bytes by which all strings are sorted before tries take over.
+SHALLOW = 4
 #: Text handled at a time in a task, and text of pieces in a bucket.
 PART_BYTES = 1 << 25
 BUCKET_BYTES = 1 << 24
-BLOCK = 1 << 18
+BLOCK = 1 << 16
 #: Grams fall into this many slots; slots above this share of the corpus count as frequent.
 SLOTS = 1 << 20
 FREQUENT = 2e-5
@@ -45,34 +45,35 @@ NO_KEY = -(1 << 63)
 
 
 def _load(data: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """The eight bytes from each place on, as numbers that sort like the bytes."""
-    return np.ndarray(len(data) - 7, ">u8", data, 0, (1,))[at].astype(np.uint64)
+    """The four bytes from each place on, as numbers that sort like the bytes."""
+    return np.ndarray(len(data) - 3, ">u4", data, 0, (1,))[at].astype(np.uint64)
 
 
-def _split(rows: np.ndarray, group: np.ndarray, by: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorts every group by a key and splits it where the key changes; rows left alone drop out."""
-    order = np.lexsort((by, group))
-    rows, group, by = rows[order], group[order], by[order]
+def _split(rows: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorts rows and numbers the groups of equal keys; rows whose key no other has drop out."""
+    order = np.argsort(key)
+    rows, key = rows[order], key[order]
     new = np.ones(len(rows), bool)
-    new[1:] = (group[1:] != group[:-1]) | (by[1:] != by[:-1])
+    new[1:] = key[1:] != key[:-1]
     size = np.diff(np.r_[np.flatnonzero(new), len(rows)])
     several = np.repeat(size > 1, size)
-    return rows[several], (np.cumsum(new) - 1)[several]
+    return rows[several], (np.cumsum(new, dtype=np.uint64) - np.uint64(1))[several]
 
 
 def equal_strings(data: np.ndarray, at: np.ndarray, length: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The strings that occur more than once in their group, sorted, with a number for each distinct one.
 
-    String i has ``length[i]`` bytes, at least eight, from place ``at[i]`` on; a
-    group's strings have one length.  ``data`` reaches eight bytes beyond the last.
+    String i has ``length[i]`` bytes, at least four, from place ``at[i]`` on; a
+    group's strings have one length.
     """
     def word(rows: np.ndarray, nth: np.ndarray | int) -> np.ndarray:
-        return _load(data, at[rows] + np.minimum(8 * nth, length[rows] - 8))
+        return _load(data, at[rows] + np.minimum(4 * nth, length[rows] - 4))
 
-    n_words = -(-int(length.max(initial=8)) // 8)
-    rows, group = _split(np.arange(len(at)), group, np.zeros(len(at), np.int8))
+    n_words = -(-int(length.max(initial=4)) // 4)
+    high = np.uint64(32)
+    rows, group = _split(np.arange(len(at)), group)
     for nth in range(min(SHALLOW, n_words)):
-        rows, group = _split(rows, group, word(rows, nth))
+        rows, group = _split(rows, group << high | word(rows, nth))
     found: list[tuple[np.ndarray, np.ndarray]] = []
     total = 0
     while len(rows):
@@ -86,7 +87,7 @@ def equal_strings(data: np.ndarray, at: np.ndarray, length: np.ndarray, group: n
         found.append((rows[leaf], of[leaf] + total))
         total += len(first)
         rows, of = rows[~leaf], of[~leaf]
-        rows, group = _split(rows, of, word(rows, branch[of]))
+        rows, group = _split(rows, of.astype(np.uint64) << high | word(rows, branch[of]))
     return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 2
 
 
@@ -121,7 +122,7 @@ class Pieces:
 
     def shared(self) -> np.ndarray:
         """Pieces, sorted by gram, whose gram several documents have."""
-        order = np.argsort(self.low, kind="stable")
+        order = np.argsort(self.low)
         if not len(order):
             return order
         low, doc = self.low[order], self.doc[order]
@@ -151,7 +152,7 @@ class Pieces:
         text = b"".join([raw[a:a + n + span - 1] for a, n in zip(self.at.tolist(), size)])
         head = b"".join(self.fields[n].astype(kind).view(np.uint8).reshape(len(self), -1).T.tobytes() for n, kind in self.FIELDS)
         body = len(self).to_bytes(4, "little") + head + text
-        return len(body).to_bytes(8, "little") + pa.Codec("zstd", compression_level=3).compress(body, asbytes=True)
+        return len(body).to_bytes(8, "little") + pa.Codec("zstd", compression_level=5).compress(body, asbytes=True)
 
     @classmethod
     def unpack(cls, packed: list[bytes], span: int) -> Pieces:
@@ -232,7 +233,7 @@ def frequent_grams(texts: DataFrame, sample: float = SAMPLE) -> np.ndarray:
                 for a in range(0, int(ends[-1]), BLOCK):
                     grams = _grams(data[a:min(a + BLOCK, int(ends[-1])) + GRAM - 1])
                     seen += np.bincount((grams & np.uint64(SLOTS - 1)).astype(np.int64), minlength=SLOTS)
-                slots = np.flatnonzero(seen > FREQUENT / 8 * seen.sum())
+                slots = np.flatnonzero(seen > max(FREQUENT / 8 * seen.sum(), 1))
                 yield pa.record_batch({"slot": pa.array(np.r_[-1, slots]), "n": pa.array(np.r_[seen.sum(), seen[slots]])})
 
     counts = texts.select("text").sample(sample, 7).mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
@@ -250,7 +251,7 @@ def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", span:
     if not 2 * GRAM <= span <= 2 * SPAN:
         raise ValueError(f"span must be from {2 * GRAM} to {2 * SPAN}")
     spark = docs.sparkSession
-    rows = identified(docs, key, text).select("id", "tag", F.col("text").cast("binary").alias("text"))
+    rows = identified(docs, key, text).select("id", "tag", _bytes(text).alias("text"))
     marks = spark.sparkContext.broadcast(frequent_grams(rows))
     n_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_buckets = 1 + 3 * n_bytes // BUCKET_BYTES
@@ -334,15 +335,19 @@ def _compared(packed: list[bytes], span: int) -> Iterator[pa.RecordBatch]:
 
 
 def identified(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """``docs`` as ``id``, ``tag``, ``text`` and ``row``, its own columns.
+    """``docs`` as ``id``, ``tag`` and ``row``, its own columns.
 
-    A null key is the smallest, a null text is empty.  Where keys repeat, ``tag`` tells their texts apart.
+    A null key is the smallest.  Where keys repeat, ``tag`` tells their texts apart.
     """
     repeated = docs.groupBy(key).count().where("count > 1").limit(1).count()
-    text = F.coalesce(F.col(text), F.lit(""))
     return docs.select(
         F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("id"),
-        (F.xxhash64(text) if repeated else F.lit(0).cast("long")).alias("tag"), text.alias("text"), F.struct(*docs.columns).alias("row"))
+        (F.xxhash64(F.coalesce(F.col(text), F.lit(""))) if repeated else F.lit(0).cast("long")).alias("tag"), F.struct(*docs.columns).alias("row"))
+
+
+def _bytes(text: str) -> Column:
+    """The text of an identified row; null is empty."""
+    return F.coalesce(F.col("row")[text], F.lit("")).cast("binary")
 
 
 KEPT = T.StructType([T.StructField("kept", T.BinaryType()), T.StructField("n_removed", T.LongType()), T.StructField("n_spans", T.LongType())])
@@ -379,6 +384,6 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", spa
     Null and short texts lose nothing.
     """
     places = find_repeats(docs, key, text, span).groupBy("id", "tag").agg(F.collect_list("place").alias("places"))
-    cut = _without(F.col("text").cast("binary"), "places")
+    cut = _without(_bytes(text), "places")
     return identified(docs, key, text).join(places, ["id", "tag"], "left").select(
-        "row", F.octet_length("text").cast("long").alias("n_bytes"), cut.alias("cut")).select("row", "n_bytes", "cut.*")
+        "row", F.octet_length(_bytes(text)).cast("long").alias("n_bytes"), cut.alias("cut")).select("row", "n_bytes", "cut.*")
