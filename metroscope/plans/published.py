@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from metroscope.config import DEFAULT, StudyConfig
-from metroscope.plans import loads, study
+from metroscope.plans import study
 from metroscope.plans.study import StudyRun
 from metroscope.session import fresh_folder
+from metroscope.sources import observations as obs
 from metroscope.sources.sinks import read_panel_csv
+from metroscope.sources.tables import read_table
 
 SELECTED = ("area_code", "label", "year")
 
@@ -23,11 +25,17 @@ def _run(spark: SparkSession, data_dir: str, out_root: str | None, config: Study
 
 
 def load_observations(spark: SparkSession, data_dir: str, out_root: str | None = None, config: StudyConfig = DEFAULT) -> DataFrame:
-    """Validated observations; also stores the unreadable rows and the counts of the load."""
+    """Validated observations; also stores the unreadable rows and the counts of the load.
+
+    The raw table is read once: all three outputs come from one stored reduction of it.
+    """
     run = _run(spark, data_dir, out_root, config)
-    run.write("load", "observations/valid", loads.load_observations(spark, data_dir))
-    run.write("load", "observations/quarantine", loads.observation_quarantine(spark, data_dir))
-    run.write("load", "observations/counts", loads.observation_load_counts(spark, data_dir))
+    path = fresh_folder(spark, "load")
+    obs.settle(read_table(spark, data_dir, "sm_observations")).write.parquet(path)
+    settled = spark.read.parquet(path)
+    run.write("load", "observations/valid", obs.settled_valid(settled))
+    run.write("load", "observations/quarantine", obs.settled_quarantine(settled))
+    run.write("load", "observations/counts", obs.settled_counts(settled))
     return run.read("observations/valid")
 
 

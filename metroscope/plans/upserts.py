@@ -44,13 +44,17 @@ def upsert_observations(
 
     A row's part follows from all of its columns, so revisions of a value
     arrive in different parts and the merges settle which one stays, as they
-    would for deliveries over time.  Returns the stored table.
+    would for deliveries over time.  One pass over the table writes all parts.
+    Returns the stored table.
     """
     root = root or fresh_folder(spark, "observations")
     raw = read_table(spark, data_dir, "sm_observations")
-    slice_of = F.pmod(F.xxhash64(*raw.columns), F.lit(batches))
+    path = fresh_folder(spark, "deliveries")
+    parts = raw.withColumn("delivery", F.pmod(F.xxhash64(*raw.columns), F.lit(batches)).cast("int"))
+    parts.write.partitionBy("delivery").parquet(path)
+    stored = spark.read.schema(parts.schema).parquet(path)
     for b in range(batches):
-        merge_observations(spark, root, raw.where(slice_of == b), str(b))
+        merge_observations(spark, root, stored.where(F.col("delivery") == b).drop("delivery"), str(b))
     return observation_store(spark, root).read().select(*obs.VALID_COLUMNS)
 
 

@@ -77,6 +77,50 @@ def load(raw: DataFrame) -> DataFrame:
     return keep_lowest(validate(raw).valid).select(*VALID_COLUMNS)
 
 
+def settle(raw: DataFrame) -> DataFrame:
+    """One pass that holds all results of a load, to be stored and then read by the functions below.
+
+    There is one row per key of the readable rows, with the ``best`` of them and
+    how many ``rows`` it stands for, and one per unreadable row, kept whole in
+    ``rejected``.  Each unreadable row has its own number in the grouping, so that
+    many of them under one key spread over all tasks.
+    """
+    check_columns(raw, "sm_observations")
+    value_text = clean("value")
+    value = decimal_value(value_text)
+    readable = F.coalesce(is_readable_value(value_text) & value.isNotNull(), F.lit(False))
+    best = F.struct(value.alias("value"), value_text.alias("value_text"),
+                    (value_text == MISSING_MARK).alias("missing"), F.col("footnote_codes"))
+    return raw.select(
+        clean("series_id").alias("series_id"), F.col("year").cast("int").alias("year"), clean("period").alias("period"),
+        F.when(readable, best).alias("best"),
+        F.when(~readable, F.struct(*[F.col(f"`{c}`") for c in raw.columns])).alias("rejected"),
+        F.when(~readable, F.monotonically_increasing_id()).alias("reject"),
+    ).groupBy(*KEY, "reject").agg(
+        F.min("best").alias("best"), F.first("rejected").alias("rejected"), F.count(F.lit(1)).alias("rows"))
+
+
+def settled_valid(settled: DataFrame) -> DataFrame:
+    """The validated observations, as ``load`` returns them."""
+    return settled.where(F.col("reject").isNull()).select(*KEY, "best.*").select(*VALID_COLUMNS)
+
+
+def settled_quarantine(settled: DataFrame) -> DataFrame:
+    """The unreadable rows as they were read."""
+    return settled.where(F.col("reject").isNotNull()).select("rejected.*")
+
+
+def settled_counts(settled: DataFrame) -> DataFrame:
+    """The counts of the load, as ``load_counts`` returns them."""
+    valid = F.col("reject").isNull()
+    return _measures(settled.agg(
+        F.sum("rows").alias("read"),
+        F.sum(F.when(~valid, F.col("rows"))).alias("quarantined"),
+        F.sum(F.when(valid, F.col("rows"))).alias("valid"),
+        F.count(F.when(valid, F.lit(1))).alias("kept"),
+    ))
+
+
 def load_counts(raw: DataFrame) -> DataFrame:
     """Counts of one load: rows read, quarantined, valid, kept, and merged away as repeats.
 
@@ -92,14 +136,18 @@ def load_counts(raw: DataFrame) -> DataFrame:
     per_key = raw.groupBy(
         clean("series_id").alias("series_id"), "year", clean("period").alias("period")
     ).agg(F.count(F.lit(1)).alias("rows"), F.sum(readable.cast("long")).alias("valid"))
-    totals = per_key.agg(
+    return _measures(per_key.agg(
         F.sum("rows").alias("read"),
         F.sum(F.col("rows") - F.col("valid")).alias("quarantined"),
         F.sum("valid").alias("valid"),
         F.sum((F.col("valid") > 0).cast("long")).alias("kept"),
-    ).withColumn("merged", F.col("valid") - F.col("kept"))
-    stacked = F.explode(F.array(*[
-        F.struct(F.lit(m).alias("measure"), F.coalesce(F.col(m), F.lit(0)).cast("long").alias("rows"))
-        for m in ("read", "quarantined", "valid", "kept", "merged")
-    ])).alias("_m")
-    return totals.select(stacked).select("_m.measure", "_m.rows")
+    ))
+
+
+def _measures(totals: DataFrame) -> DataFrame:
+    """One row of totals as (measure, rows), 0 where there was nothing to add up."""
+    counts = {m: F.coalesce(F.col(m), F.lit(0)).cast("long") for m in ("read", "quarantined", "valid", "kept")}
+    counts["merged"] = counts["valid"] - counts["kept"]
+    return totals.select(F.explode(F.array(*[
+        F.struct(F.lit(m).alias("measure"), n.alias("rows")) for m, n in counts.items()
+    ])).alias("_m")).select("_m.measure", "_m.rows")

@@ -39,3 +39,16 @@ def test_regions_without_a_housing_metric(spark, tables):
 def test_metros_with_two_names(spark, tables):
     got = [(r.cbsa_code, r.names, r.county_count) for r in audits.crosswalk_name_conflicts(spark, tables).collect()]
     assert got == [("10100", ["Alba,  QA", "Alba, QA"], 2)]
+
+
+def test_quality_of_each_series(spark, scratch):
+    rows = [
+        ("A", 2010, "M01", "1", None), ("A ", 2010, "M01", "1 ", None),  # equal once trimmed
+        ("A", 2010, "M02", "1", None), ("A", 2010, "M02", "2", None),  # two values for one month
+        ("A", 2011, "M01", "-", None), ("B", 2010, "M01", "n/a", None),
+    ]
+    spark.createDataFrame(rows, "series_id string, year int, period string, value string, footnote_codes string").write.parquet(
+        f"{scratch}/sm_observations.parquet")
+    got = sorted(tuple(r) for r in audits.observation_quality_audit(spark, scratch).select(
+        "series_id", "rows", "keys", "exact_repeats", "conflicting_keys", "missing", "unreadable", "padded_ids").collect())
+    assert got == [("A", 5, 3, 1, 1, 1, 0, 1), ("B", 1, 1, 0, 0, 0, 1, 0)]

@@ -6,12 +6,13 @@ for the test.
 """
 
 import datetime
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
 
 from metroscope.config import StudyConfig
-from metroscope.plans import metrics, models, panel, reports
+from metroscope.plans import audits, metrics, models, panel, reports
 
 AREAS = range(1, 13)
 YEARS = range(8)
@@ -189,3 +190,54 @@ def test_whole_study_on_golden_inputs(spark, golden, tmp_path):
     selected = spark.read.parquet(f"{root}/employment/selected")
     assert {r.area_code for r in selected.collect()} == {10010, 10020}
     assert spark.read.parquet(f"{root}/median_pay/all").count() == 96
+
+
+def test_supersector_pay(spark, golden):
+    got = {(r.supersector_code, r.year): r for r in audits.supersector_pay_by_year(spark, golden).collect()}
+    assert len(got) == 4 * len(YEARS)
+    for k in range(1, 5):
+        before = None
+        for t in YEARS:
+            pay = sorted(int(15.75 + i / 2 + t / 2 + 3 * k) for i in AREAS)
+            median = (pay[5] + pay[6]) // 2
+            r = got[10 * k, 2010 + t]
+            assert (r.series_count, r.median_pay) == (12, median)
+            assert r.yearly_growth_pct == pytest.approx(0.0 if before is None else 100 * (median - before) / before)
+            before = median
+
+
+def test_correlations_between_measures(spark, golden):
+    names = ["median_hourly_income", "median_single_home", "total_employment", "total_population"]
+    rows = panel.metrics_panel(spark, golden).collect()
+    got = panel.cross_metric_correlation_by_year(spark, golden).collect()
+    assert len(got) == 6 * len(YEARS)
+    for r in got:
+        assert r.measure_a < r.measure_b and {r.measure_a, r.measure_b} <= set(names)
+        a, b = ([float(p[m]) for p in rows if p.year == r.year] for m in (r.measure_a, r.measure_b))
+        assert r.n == len(a) == 12
+        assert r["corr"] == pytest.approx(statistics.correlation(a, b))
+
+
+def test_areas_at_the_ends_of_several_rankings(spark, golden):
+    sides = {}
+    for metric, report in (("employment", reports.employment_report), ("home_value", reports.housing_report),
+                           ("population", reports.population_report)):
+        for r in report(spark, golden).collect():
+            sides.setdefault(r.area_code, {"top": set(), "bottom": set()})[r.side].add(metric)
+    expected = {a: (sorted(s["top"]), sorted(s["bottom"])) for a, s in sides.items() if len(s["top"] | s["bottom"]) > 1}
+    got = {r.area_code: (r.top_metrics, r.bottom_metrics) for r in reports.top_bottom_overlap(spark, golden).collect()}
+    assert got == expected and got
+
+
+def test_coverage_counts_missing_years(spark, golden, tmp_path):
+    # the first metro lacks one June value, the second all pay of 2012
+    lacking = {
+        "home_values": ~((F.col("region_name") == str(code(1))) & (F.year("date") == 2013)),
+        "sm_observations": ~(F.col("series_id").startswith(f"SMU01{code(2)}") & (F.col("year") == 2012)),
+    }
+    for table in ("sm_area", "sm_series", "sm_observations", "home_values", "county_crosswalk", "pop_estimates"):
+        rows = spark.read.parquet(f"{golden}/{table}.parquet").where(lacking.get(table, F.lit(True)))
+        rows.write.parquet(str(tmp_path / f"{table}.parquet"))
+    got = {r.area_code: tuple(r)[1:] for r in panel.metric_coverage_audit(spark, str(tmp_path)).select(
+        "area_code", "employment_years", "home_value_years", "population_years", "pay_years", "panel_years").collect()}
+    assert got == {code(i): (8, 8, 8, 8, 8) for i in AREAS} | {code(1): (8, 0, 8, 8, 0), code(2): (8, 8, 8, 7, 7)}

@@ -5,8 +5,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from metroscope.operators.panel import PANEL_COLUMNS
-from metroscope.plans import loads, panel, storage, study, upserts
-from metroscope.sources import sinks
+from metroscope.plans import loads, panel, published, storage, study, upserts
+from metroscope.sources import observations, sinks
 
 
 @pytest.fixture(scope="module")
@@ -30,6 +30,34 @@ def test_upsert_observations_in_batches_and_again(spark, small, tmp_path):
     assert _sorted(quarantined) == _sorted(loads.observation_quarantine(spark, small))
 
 
+def test_load_stores_all_outputs_from_one_reading(spark, small, tmp_path, capsys):
+    valid = published.load_observations(spark, small, out_root=str(tmp_path / "out"))
+    assert _sorted(valid.select("series_id", "year", "period", "value_text")) == _sorted(
+        loads.load_observations(spark, small).select("series_id", "year", "period", "value_text"))
+    quarantine = spark.read.parquet(str(tmp_path / "out/observations/quarantine"))
+    assert _sorted(quarantine.na.fill("")) == _sorted(loads.observation_quarantine(spark, small).na.fill(""))
+    counts = spark.read.parquet(str(tmp_path / "out/observations/counts"))
+    assert _sorted(counts) == _sorted(loads.observation_load_counts(spark, small))
+    capsys.readouterr()
+    observations.settle(spark.read.parquet(f"{small}/sm_observations.parquet")).explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+
+
+def test_repeated_unreadable_rows_all_go_to_quarantine(spark):
+    # made-up rows: two readable ones of one key, an unreadable one three times, a null value
+    rows = [("A ", 2010, "M01", "2.5", None), ("A", 2010, "M01", " - ", "x"), *[("A", 2010, "M01", "n/a", None)] * 3,
+            ("B", 2010, "M01", None, None)]
+    raw = spark.createDataFrame(rows, "series_id string, year int, period string, value string, footnote_codes string")
+    settled = observations.settle(raw)
+    assert [(r.series_id, r.value_text, r.missing, r.footnote_codes) for r in observations.settled_valid(settled).collect()] == [
+        ("A", "-", True, "x")]
+    assert sorted(str(r.value) for r in observations.settled_quarantine(settled).collect()) == ["None", "n/a", "n/a", "n/a"]
+    assert {r.measure: r.rows for r in observations.settled_counts(settled).collect()} == {
+        "read": 6, "quarantined": 4, "valid": 2, "kept": 1, "merged": 1}
+    empty = observations.settle(raw.limit(0))
+    assert {r.rows for r in observations.settled_counts(empty).collect()} == {0}
+
+
 def test_refresh_panel_inserts_updates_deletes(spark, small, tmp_path):
     store = str(tmp_path / "panel")
     current = panel.metrics_panel(spark, small)
