@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from metroscope.llm.shared import running_total, store_step
 
 #: A coordinate has 60 bits: 30 of the dimension, then 20 of the text's checksum and 10 of the key, which
-#: order documents that are equal in the dimension and keep equal texts together.
+#: order documents that are equal in the dimension, equal texts next to each other.
 BITS = 60
 BIN_BITS = 15
 #: A median is close enough once its bin holds this part of a shard's bytes.
@@ -121,7 +121,9 @@ def shard_documents(
     shards or the bytes that one should reach.  Dimensions are the columns in
     ``groups`` and the size.  Shards differ in bytes by no more than the documents
     at their borders and a thousandth for each split, even when most documents
-    are equal.  One row per input row, repeated rows included; a null text has no
+    are equal.  Copies of a text with equal ``groups`` share a shard unless a border
+    falls among them, so each border parts at most one such set of copies; copies
+    that differ in ``groups`` may lie in different shards.  One row per input row, repeated rows included; a null text has no
     bytes, null metadata is a value like any other.
     """
     by_value = [F.shiftright(F.crc32(F.coalesce(F.col(g).cast("string"), F.lit(""))), 2) for g in groups]

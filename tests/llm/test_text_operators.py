@@ -94,6 +94,15 @@ def test_shards_are_even_and_slots_gapless(docs, rows, none):
     assert sharding.shard_documents(none, n_shards=5).count() == 0
 
 
+def test_a_border_parts_at_most_one_set_of_copies(spark):
+    rows = [(5 * i + j, f"text {i} " * (1 + i % 7), f"site {i % 3}", "en") for i in range(60) for j in range(5)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    shards = defaultdict(set)
+    for r in sharding.shard_documents(frame, n_shards=8).collect():
+        shards[r.doc_id // 5].add(r.shard)
+    assert len(shards) == 60 and sum(len(s) > 1 for s in shards.values()) <= 7
+
+
 def test_near_duplicates_equal_all_pairs(docs, rows, none, monkeypatch):
     def plain(text):
         w = (text or "").encode().lower().split()
