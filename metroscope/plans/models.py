@@ -8,6 +8,8 @@ MLlib's iterative solver as the study configures it.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -163,79 +165,32 @@ def population_holdout_predictions(
     return holdout_predictions(metrics_panel(spark, data_dir, config), config)
 
 
-def conjugate_gradient(a, r, max_iter: int, tol: float = 1e-15):
-    """Solve ``a x = r`` (``a`` symmetric positive definite) by conjugate gradients.
+def iterative_fit(panel: DataFrame, config: StudyConfig = DEFAULT, max_iter: int = 100) -> DataFrame:
+    """The two-feature fit as MLlib trains it, in at most ``max_iter`` rounds of reweighted least squares.
 
-    Returns the solution and the number of iterations used (at most ``max_iter``).
+    A feature without variation gets the coefficient 0, and so do both when the
+    label has none or there are no rows.  Training statistics of the returned
+    coefficients come from one aggregation of the same rows.  The panel (one row
+    per metro and year) is stored once, as training and statistics both read it.
     """
-    import numpy as np
-
-    x = np.zeros_like(r)
-    res = r - a @ x
-    d = res.copy()
-    stop = tol * max(np.linalg.norm(r), 1e-300)
-    used = 0
-    while used < max_iter and np.linalg.norm(res) > stop:
-        ad = a @ d
-        step = (res @ res) / (d @ ad)
-        x = x + step * d
-        new = res - step * ad
-        d = new + ((new @ new) / (res @ res)) * d
-        res = new
-        used += 1
-    return x, used
-
-
-def iterative_fit(
-    panel: DataFrame, config: StudyConfig = DEFAULT, max_iter: int = 100, method: str = "cg"
-) -> DataFrame:
-    """The two-feature fit found by bounded iterative optimisation.
-
-    ``method='cg'`` (default): one Spark aggregation gathers the training
-    moments, then conjugate gradients minimise the standardised ridge
-    objective in the features' standard units, where the system is the
-    correlation matrix plus lambda/sy on the diagonal.  ``method='mllib'``
-    trains MLlib's L-BFGS ``LinearRegression`` with the configured bound;
-    on flat objectives its line search can stop early, short of the exact
-    optimum.  Training statistics of the returned coefficients come from
-    the same moments.
-    """
-    import numpy as np
-
-    rows = _population_rows(split(panel, config)).where("is_train")
-    stats = rows.agg(*ridge.two_feature_moments("x1", "x2", "y"))
-    if method == "mllib":
-        from pyspark.ml.feature import VectorAssembler
-        from pyspark.ml.regression import LinearRegression
-
-        assembled = VectorAssembler(inputCols=["x1", "x2"], outputCol="features").transform(rows)
-        model = LinearRegression(
-            featuresCol="features", labelCol="y", regParam=config.reg_param, elasticNetParam=0.0,
-            maxIter=max_iter, tol=1e-12, solver="l-bfgs", standardization=True, fitIntercept=True,
-        ).fit(assembled)
-        b = [float(v) for v in model.coefficients.toArray()]
-        iterations = int(model.summary.totalIterations)
-    else:
-        mo = stats.first()
-        b, iterations = [0.0, 0.0], 0
-        if mo.n and not mo.y_const:
-            keep = [j for j, const in enumerate((mo.x1_const, mo.x2_const)) if not const]
-            if keep:
-                cov = np.array([[mo.c11, mo.c12], [mo.c12, mo.c22]])[np.ix_(keep, keep)]
-                cy = np.array([mo.c1y, mo.c2y])[keep]
-                sd = np.sqrt(np.diag(cov))
-                corr = cov / np.outer(sd, sd)
-                k = config.reg_param / np.sqrt(mo.vy)
-                beta, iterations = conjugate_gradient(corr + k * np.eye(len(keep)), cy / sd, max_iter)
-                for j, v in zip(keep, beta / sd):
-                    b[j] = float(v)
-    b1, b2 = F.lit(b[0]), F.lit(b[1])
+    rows = _population_rows(split(cut_lineage(panel), config)).where("is_train")
+    stats = cut_lineage(rows.agg(*ridge.two_feature_moments("x1", "x2", "y")))
+    found = stats.first()
+    varied = [x for x in ("x1", "x2") if not found[f"{x}_const"]]
+    coefficients, iterations = {"x1": 0.0, "x2": 0.0}, 0
+    if found.n and not found.y_const and varied:
+        model = GeneralizedLinearRegression(
+            family="gaussian", link="identity", featuresCol="features", labelCol="y", regParam=config.reg_param, maxIter=max_iter,
+        ).fit(VectorAssembler(inputCols=varied, outputCol="features").transform(rows))
+        coefficients.update(zip(varied, map(float, model.coefficients)))
+        iterations = model.summary.numIterations
+    b1, b2 = F.lit(coefficients["x1"]), F.lit(coefficients["x2"])
     return stats.select(
         F.col("n").cast("long").alias("n"),
         b1.alias("coef_employment"),
         b2.alias("coef_pay"),
         *ridge.fit_statistics(b1, b2),
-        F.lit(iterations).alias("iterations"),
+        F.lit(iterations).cast("int").alias("iterations"),
     ).select("n", "coef_employment", "coef_pay", "intercept", "r2", "rmse", "iterations")
 
 

@@ -142,6 +142,19 @@ def test_two_feature_fit_without_split(spark, golden):
         assert got == pytest.approx(want, rel=1e-4)
 
 
+def test_iterative_fit_meets_the_exact_one(spark, data_root, golden):
+    rows = panel.metrics_panel(spark, f"{data_root}/sf0.01")
+    exact, got = models.two_feature_fit(rows).first(), models.iterative_fit(rows).first()
+    assert 0 < got.iterations <= 100
+    for name in ("n", "coef_employment", "coef_pay", "intercept", "r2", "rmse"):
+        assert got[name] == pytest.approx(exact[name], rel=1e-6)
+    small = panel.metrics_panel(spark, golden)
+    flat = small.withColumn("median_hourly_income", F.lit(20).cast(small.schema["median_hourly_income"].dataType))
+    fit = models.iterative_fit(flat).first()
+    assert fit.coef_pay == 0 and fit.coef_employment > 0
+    assert models.iterative_fit(small.limit(0)).first().n == 0
+
+
 def test_split_is_disjoint_complete_and_stable(spark, golden):
     a = models.holdout_split(spark, golden)
     b = models.split(panel.metrics_panel(spark, golden).repartition(7)).select("metro_code", "year", "is_train")
