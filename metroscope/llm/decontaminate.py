@@ -173,6 +173,7 @@ def find_benchmark(
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW, text: str = "text") -> DataFrame:
     """The rows of ``docs`` that share no window with an item, each judged by its own text."""
     rows = numbered(docs)
+    texts = rows.select("number", F.col("record")[text].alias("text"))
     # As a stored table its size is known, so Spark shuffles the texts only where the list is too long to broadcast.
-    hit = store_step(find_benchmark(rows, items, window, key="_nth", text=text).where("n_hit > 0").select("_nth"), "contaminated")
-    return rows.join(hit, "_nth", "left_anti").select(*docs.columns)
+    hit = store_step(find_benchmark(texts, items, window, key="number").where("n_hit > 0").select("number"), "contaminated")
+    return rows.join(hit, "number", "left_anti").select("record.*")

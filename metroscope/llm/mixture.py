@@ -186,13 +186,16 @@ def mixed_documents(
     documents of their own.
     """
     rows = numbered(docs)
-    documents, taken = mix_sources(rows, weights, share, max_passes, key=key, text=text, source=source, carry=["_nth"], **options)
+    record = F.col("record")
+    documents, taken = mix_sources(
+        rows.select("number", record[key].alias("key"), record[text].alias("text"), record[source].alias("source")),
+        weights, share, max_passes, key="key", carry=["number"], **options)
     passes = taken.groupBy("row", "pass").agg(
-        F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("_spans"), F.sum("n_words").alias("_taken")
-    ).join(documents.select("row", "_nth", "size"), "row").select("_nth", F.col("size").alias("_size"), "_spans", "_taken")
-    found = rows.select(F.struct(*docs.columns).alias("_row"), "_nth").join(passes, "_nth")
-    whole = F.col("_taken") == F.col("_size")
-    parts = found.where(~whole).withColumn("_text", _cut(F.col(f"_row.{text}"), F.col("_spans")))
-    found = found.where(whole).withColumn("_text", F.col(f"_row.{text}")).unionByName(parts)
-    made = {text: F.col("_text"), n_chars: F.length("_text").cast("long")}
-    return found.select(*[made.get(c, F.col("_row")[c]).alias(c) for c in docs.columns])
+        F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("spans"), F.sum("n_words").alias("taken")
+    ).join(documents.select("row", "number", "size"), "row").select("number", "size", "spans", "taken")
+    found = rows.join(passes, "number")
+    whole = F.col("taken") == F.col("size")
+    parts = found.where(~whole).withColumn("text", _cut(record[text], F.col("spans")))
+    found = found.where(whole).withColumn("text", record[text]).unionByName(parts)
+    made = {text: F.col("text"), n_chars: F.length("text").cast("long")}
+    return found.select(*[made.get(c, record[c]).alias(c) for c in docs.columns])

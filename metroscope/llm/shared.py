@@ -28,8 +28,11 @@ def store_step(df: DataFrame, name: str) -> DataFrame:
 
 
 def numbered(df: DataFrame) -> DataFrame:
-    """``df`` as a stored table with ``_nth``, a number of each row that stays the same however often it is read."""
-    return store_step(df.withColumn("_nth", F.monotonically_increasing_id()), "numbered")
+    """A stored table of ``df``'s rows, each as one ``record``, with a ``number`` that stays the same however often it is read.
+
+    As records the rows keep all their columns, whatever their names.
+    """
+    return store_step(df.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("record")), "numbered")
 
 
 def dealt_out(df: DataFrame, *keys: str) -> DataFrame:

@@ -220,7 +220,10 @@ def keep_one(docs: DataFrame, shingle: int = 3, radius: int = 3, key: str = "doc
     Rows with equal or null keys are documents of their own; a null key counts as the largest.
     """
     rows = numbered(docs)
-    groups = near_duplicates(rows, shingle, radius, "_nth", text).select("_nth", "component_id")
-    first = F.min(F.struct(F.col(key).isNull(), F.col(key), F.col("_nth")))["_nth"]
-    kept = groups.join(rows.select("_nth", key), "_nth").groupBy("component_id").agg(first.alias("_nth"))
-    return rows.join(kept, "_nth", "left_semi").select(*docs.columns)
+    texts = rows.select("number", F.col("record")[text].alias("text"))
+    groups = store_step(near_duplicates(texts, shingle, radius, "number").select("number", "component_id"), "groups")
+    first = F.min(F.struct(F.col("key").isNull(), F.col("key"), F.col("number")))["number"]
+    kept = groups.join(rows.select("number", F.col("record")[key].alias("key")), "number").groupBy("component_id").agg(first.alias("number"))
+    # As a stored table its size is known, so Spark shuffles the texts only where the list is too long to broadcast.
+    copies = store_step(groups.select("number").join(kept, "number", "left_anti"), "copies")
+    return rows.join(copies, "number", "left_anti").select("record.*")
