@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metroscope.llm.shared import numbered, store_step
+from metroscope.llm.shared import store_step
 from metroscope.llm.word_hashes import gram_hashes, slices, word_hashes
 
 WINDOW = 10
@@ -172,8 +172,9 @@ def find_benchmark(
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW, text: str = "text") -> DataFrame:
     """The rows of ``docs`` that share no window with an item, each judged by its own text."""
-    rows = numbered(docs)
-    texts = rows.select("number", F.col("record")[text].alias("text"))
+    # Equal texts share their verdict, so a digest of the text finds a row again without a stored copy of all rows.
+    rows = docs.select(F.md5(text).alias("digest"), F.struct("*").alias("record"))
+    texts = rows.select("digest", F.col("record")[text].alias("text"))
     # As a stored table its size is known, so Spark shuffles the texts only where the list is too long to broadcast.
-    hit = store_step(find_benchmark(texts, items, window, key="number").where("n_hit > 0").select("number"), "contaminated")
-    return rows.join(hit, "number", "left_anti").select("record.*")
+    hit = store_step(find_benchmark(texts, items, window, key="digest").where("n_hit > 0").select("digest").distinct(), "contaminated")
+    return rows.join(hit, "digest", "left_anti").select("record.*")

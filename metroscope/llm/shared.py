@@ -15,7 +15,7 @@ WHITE_SPACE = " \t\n\x0b\f\r"
 WORD = "[^ \\t-\\r]+"
 
 
-def store_step(df: DataFrame, name: str) -> DataFrame:
+def store_step(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """``df`` written as a table in the session's shared folder and read back.
 
     Used where a costly result has several readers: it is computed once, and a
@@ -23,7 +23,7 @@ def store_step(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = fresh_folder(spark, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -32,7 +32,7 @@ def numbered(df: DataFrame) -> DataFrame:
 
     As records the rows keep all their columns, whatever their names.
     """
-    return store_step(df.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("record")), "numbered")
+    return store_step(df.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("record")), "numbered", "zstd")
 
 
 def dealt_out(df: DataFrame, *keys: str) -> DataFrame:
