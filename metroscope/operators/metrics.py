@@ -24,6 +24,7 @@ from metroscope.functions.text import (
     is_readable_value,
     scaled_whole,
 )
+from metroscope.operators.reshape import explode_series
 from metroscope.operators.series import employment_series, pay_series, year_range
 from metroscope.sources.tables import check_columns
 
@@ -349,16 +350,9 @@ def population_metric(raw_population: DataFrame, config: StudyConfig = DEFAULT)
     )
     for c in year_cols:
         kept = kept.where(F.col(c).isNotNull())
-    stacked = F.explode(
-        F.array(
-            *[
-                F.struct(F.lit(y).alias("year"), F.col(c).cast("long").alias("population"))
-                for y, c in zip(config.years, year_cols)
-            ]
-        )
-    ).alias("_s")
-    return kept.select(
+    by_year = kept.select(
         code.alias("area_code"),
         F.replace(F.col("gc_display_label2"), F.lit(METRO_SUFFIX), F.lit("")).alias("area_name"),
-        stacked,
-    ).select("area_code", "area_name", "_s.year", "_s.population")
+        F.array(*[F.col(c).cast("long") for c in year_cols]).alias("populations"),
+    )
+    return explode_series(by_year, ["area_code", "area_name"], "populations", config.start_year, "population")

@@ -35,13 +35,3 @@ def explode_series(df: DataFrame, keys: Sequence[str], values: str, start_year:
     return df.select(*keys, F.posexplode(values).alias("_pos", out)).select(
         *keys, (F.col("_pos") + F.lit(start_year)).cast("int").alias("year"), out
     )
-
-
-def project_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Keep the columns named in ``mapping`` (in its order), renamed to its values."""
-    return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
-
-
-def sort_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Order rows by ``keys`` (a range-partitioned sort; meant for sinks)."""
-    return df.orderBy(*keys)

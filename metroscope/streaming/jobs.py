@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from metroscope.config import DEFAULT, StudyConfig
 from metroscope.operators import metrics as m
-from metroscope.operators.series import employment_series, pay_series
+from metroscope.operators.series import annual_rows, employment_series, pay_series
 from metroscope.plans.upserts import OBS_CARRY, OBS_SCHEMA, observation_store
 from metroscope.session import cut_lineage, fresh_folder
 from metroscope.sources import catalog
@@ -117,11 +117,11 @@ def _series_stream(
             wanted.select(F.col("series_id").alias("_sid")), F.trim("series_id") == F.col("_sid"), "left_semi"
         )
         if annual_only:
-            quarantined = quarantined.where(F.trim("period") == "M13")
+            quarantined = annual_rows(quarantined)
         _quarantine(obs.ObservationLoad(load.valid, quarantined), root, batch_id)
         rows = load.valid.where(in_years)
         if annual_only:
-            rows = rows.where(F.col("period") == "M13")
+            rows = annual_rows(rows)
         rows = rows.join(wanted, "series_id")
         touched = [r.year for r in rows.select("year").distinct().collect()]  # study years at most
         if touched:

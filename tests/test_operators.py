@@ -368,15 +368,12 @@ def test_ridge_two_features_degenerate(spark):
     assert e.n == 0 and e.coef_1 is None and e.r2 is None and e.rmse is None
 
 
-def test_projection_and_sorts(spark):
+def test_sorts_by_growth(spark):
     from metroscope.operators.growth import sort_by_growth
-    from metroscope.operators.reshape import project_columns, sort_by_key
 
     df = spark.createDataFrame(
         [(2, 2011, 5.0), (1, 2010, None), (3, 2010, 5.0), (4, 2012, -1.0)],
         "area_code int, year int, total_growth_pct double",
     )
-    assert project_columns(df, {"year": "y", "area_code": "code"}).columns == ["y", "code"]
-    assert [r.area_code for r in sort_by_key(df, ["year", "area_code"]).collect()] == [1, 3, 2, 4]
     assert [r.area_code for r in sort_by_growth(df, ascending=False).collect()] == [2, 3, 4, 1]
     assert [r.area_code for r in sort_by_growth(df, ascending=True).collect()] == [4, 2, 3, 1]
