@@ -33,10 +33,20 @@ def merge_observations(spark: SparkSession, root: str, raw_batch: DataFrame, bat
     """
     load = obs.validate(raw_batch.persist())
     load.quarantine.write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_name}")
-    observation_store(spark, root).merge(load.valid)
+    observation_store(spark, root).merge(load.valid, raw_batch.count())
     raw_batch.unpersist()
 
 
+def _store_deliveries(raw: DataFrame, path: str, batches: int) -> DataFrame:
+    """``raw`` stored in ``batches`` parts, numbered by ``delivery``, in one pass.
+
+    Writing by part sorts the rows of a task, so they are dealt out in parts of bounded size first.
+    """
+    parts = raw.withColumn("delivery", F.pmod(F.xxhash64(*raw.columns), F.lit(batches)).cast("int"))
+    obs.deal(parts, raw.count()).write.partitionBy("delivery").parquet(path)
+    return raw.sparkSession.read.schema(parts.schema).parquet(path)
+
+
 def upsert_observations(
     spark: SparkSession, data_dir: str, root: str | None = None, batches: int = 3
 ) -> DataFrame:
@@ -49,13 +59,10 @@ def upsert_observations(
     """
     root = root or fresh_folder(spark, "observations")
     raw = read_table(spark, data_dir, "sm_observations")
-    path = fresh_folder(spark, "deliveries")
-    parts = raw.withColumn("delivery", F.pmod(F.xxhash64(*raw.columns), F.lit(batches)).cast("int"))
-    parts.write.partitionBy("delivery").parquet(path)
-    stored = spark.read.schema(parts.schema).parquet(path)
+    stored = _store_deliveries(raw, fresh_folder(spark, "deliveries"), batches)
     for b in range(batches):
         merge_observations(spark, root, stored.where(F.col("delivery") == b).drop("delivery"), str(b))
-    return observation_store(spark, root).read().select(*obs.VALID_COLUMNS)
+    return observation_store(spark, root).read(whole=True).select(*obs.VALID_COLUMNS)
 
 
 def refresh_panel(spark: SparkSession, store_path: str, new_panel: DataFrame) -> DataFrame:

@@ -7,7 +7,9 @@ quarantine; ``keep_lowest`` reduces each key to one row.
 
 Both are narrow or partially aggregated, so they run as a single shuffle keyed
 by (series_id, year, period): fine-grained keys that stay balanced even when
-one metro holds a large share of the rows.
+one metro holds a large share of the rows.  Jobs over a whole table deal its
+rows out by key first (``deal``), so that the memory of a task follows from the
+number of rows dealt to it and not from the size of the files that it reads.
 """
 
 from __future__ import annotations
@@ -54,6 +56,18 @@ def validate(raw: DataFrame) -> ObservationLoad:
     return ObservationLoad(valid, quarantine)
 
 
+def deal(rows: DataFrame, n_rows: int, *by: str) -> DataFrame:
+    """``rows``, about ``n_rows`` of them, dealt out by key (or the columns ``by``) in parts of bounded size.
+
+    A grouping by these columns that follows needs no other shuffle, and holds one
+    part in memory instead of all that a task reads.  A part has up to 250,000 rows;
+    beyond 200 parts, which a shuffle writes without gathering rows in memory, parts
+    first grow to 2,000,000 rows.
+    """
+    parts = max(min(200, -(-n_rows // 250_000)), -(-n_rows // 2_000_000), 1)
+    return rows.repartition(parts, *(by or KEY))
+
+
 def keep_lowest(
     rows: DataFrame,
     key: tuple[str, ...] = KEY,

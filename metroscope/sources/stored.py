@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metroscope.session import cut_lineage
-from metroscope.sources.observations import keep_lowest
+from metroscope.sources.observations import deal, keep_lowest
 from metroscope.sources.sinks import exists
 
 
@@ -48,14 +48,25 @@ class LowestValueTable:
     def columns(self) -> list[str]:
         return [*self.key, *self.carry]
 
-    def read(self) -> DataFrame:
-        """One row per key; filters on the key reach the scan."""
+    def read(self, whole: bool = False) -> DataFrame:
+        """One row per key; filters on the key reach the scan.
+
+        With ``whole``, for readers of all rows, they are counted and dealt out in parts of bounded size.
+        """
         stored = _read(self.spark, self.path, self.schema).select(*self.columns)
+        if whole:
+            stored = deal(stored, stored.count(), *self.key)
         return keep_lowest(stored, self.key, self.carry).select(*self.columns)
 
-    def merge(self, batch: DataFrame) -> None:
-        """Add ``batch`` (columns key + carry), reduced to one row per key."""
-        reduced = keep_lowest(batch.select(*self.columns), self.key, self.carry)
+    def merge(self, batch: DataFrame, n_rows: int | None = None) -> None:
+        """Add ``batch`` (columns key + carry), reduced to one row per key.
+
+        Given the number of its rows, they are dealt out in parts of bounded size.
+        """
+        rows = batch.select(*self.columns)
+        if n_rows is not None:
+            rows = deal(rows, n_rows, *self.key)
+        reduced = keep_lowest(rows, self.key, self.carry)
         reduced.select(*self.columns).write.mode("append").partitionBy(self.partition_by).parquet(self.path)
 
     def compact(self, path: str) -> LowestValueTable:

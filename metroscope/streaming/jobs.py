@@ -73,11 +73,11 @@ def stream_observation_dedup(
     def handle(batch: DataFrame, batch_id: int) -> None:
         load = obs.validate(batch.persist())
         _quarantine(load, root, batch_id)
-        store.merge(load.valid)
+        store.merge(load.valid, batch.count())
         batch.unpersist()
 
     _run(_source(spark, src, schema, max_files_per_trigger), f"{root}/_checkpoint", handle)
-    return store.read().select(*obs.VALID_COLUMNS)
+    return store.read(whole=True).select(*obs.VALID_COLUMNS)
 
 
 def _series_stream(

@@ -30,6 +30,26 @@ def test_upsert_observations_in_batches_and_again(spark, small, tmp_path):
     assert _sorted(quarantined) == _sorted(loads.observation_quarantine(spark, small))
 
 
+def test_stored_observations_are_dealt_out_before_they_are_reduced(spark, tmp_path, capsys):
+    raw = spark.createDataFrame(
+        [("A", 2010, "M01", "2.5", None), ("A ", 2010, "M01", "2.4", "R"), ("B", 2011, "M01", "-", None)],
+        "series_id string, year int, period string, value string, footnote_codes string")
+    for batch in ("first", "again"):
+        upserts.merge_observations(spark, str(tmp_path), raw, batch)
+    stored = upserts.observation_store(spark, str(tmp_path)).read(whole=True)
+    assert sorted((r.series_id, r.value_text) for r in stored.collect()) == [("A", "2.4"), ("B", "-")]
+    capsys.readouterr()
+    stored.explain()
+    before = capsys.readouterr().out.rsplit("Exchange ", 1)[1]
+    assert "Aggregate" not in before and "Sort" not in before
+
+
+@pytest.mark.parametrize(("rows", "parts"), [(0, 1), (250_000, 1), (250_001, 2), (58_000_000, 200), (1_000_000_000, 500)])
+def test_parts_stay_bounded_as_rows_grow(spark, rows, parts):
+    df = spark.range(1).selectExpr("id AS series_id", "id AS year", "id AS period")
+    assert observations.deal(df, rows).rdd.getNumPartitions() == parts
+
+
 def test_load_stores_all_outputs_from_one_reading(spark, small, tmp_path, capsys):
     valid = published.load_observations(spark, small, out_root=str(tmp_path / "out"))
     assert _sorted(valid.select("series_id", "year", "period", "value_text")) == _sorted(
