@@ -138,18 +138,18 @@ def settled_counts(settled: DataFrame) -> DataFrame:
 def load_counts(raw: DataFrame) -> DataFrame:
     """Counts of one load: rows read, quarantined, valid, kept, and merged away as repeats.
 
-    One pass: rows are first reduced per trimmed key (combined map-side, so
-    a key repeated very many times costs one row per task), then totalled.
-    Returned long-form as (measure, rows).
+    One pass: rows are dealt out by trimmed key in parts of bounded size,
+    reduced per key, then totalled.  Returned long-form as (measure, rows).
     """
     check_columns(raw, "sm_observations")
     value_text = clean("value")
     readable = F.coalesce(
         is_readable_value(value_text) & decimal_value(value_text).isNotNull(), F.lit(False)
     )
-    per_key = raw.groupBy(
-        clean("series_id").alias("series_id"), "year", clean("period").alias("period")
-    ).agg(F.count(F.lit(1)).alias("rows"), F.sum(readable.cast("long")).alias("valid"))
+    rows = raw.select(
+        clean("series_id").alias("series_id"), "year", clean("period").alias("period"), readable.cast("long").alias("valid")
+    )
+    per_key = deal(rows, raw.count()).groupBy(*KEY).agg(F.count(F.lit(1)).alias("rows"), F.sum("valid").alias("valid"))
     return _measures(per_key.agg(
         F.sum("rows").alias("read"),
         F.sum(F.col("rows") - F.col("valid")).alias("quarantined"),

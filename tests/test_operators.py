@@ -349,6 +349,18 @@ def test_load_counts(spark):
     assert obs.load(raw).count() == counts["kept"]
 
 
+def _before_shuffle(df, capsys):
+    """The part of the plan of ``df`` that runs before rows are dealt out by key."""
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out.rsplit("Exchange ", 1)[1]
+
+
+def test_load_counts_holds_no_rows_before_they_are_dealt_out(spark, capsys):
+    raw = spark.createDataFrame([("E1", 2010, "M01", "1.0", None)] * 3, OBS_SCHEMA)
+    assert "Aggregate" not in _before_shuffle(obs.load_counts(raw), capsys)
+
+
 def test_ridge_two_features_degenerate(spark):
     def fit(x1, x2, y):
         df = spark.createDataFrame(
