@@ -97,7 +97,8 @@ def settle(raw: DataFrame) -> DataFrame:
     There is one row per key of the readable rows, with the ``best`` of them and
     how many ``rows`` it stands for, and one per unreadable row, kept whole in
     ``rejected``.  Each unreadable row has its own number in the grouping, so that
-    many of them under one key spread over all tasks.
+    many of them under one key spread over all tasks.  The rows are counted first,
+    which reads no column, to deal them out in parts of bounded size.
     """
     check_columns(raw, "sm_observations")
     value_text = clean("value")
@@ -105,12 +106,13 @@ def settle(raw: DataFrame) -> DataFrame:
     readable = F.coalesce(is_readable_value(value_text) & value.isNotNull(), F.lit(False))
     best = F.struct(value.alias("value"), value_text.alias("value_text"),
                     (value_text == MISSING_MARK).alias("missing"), F.col("footnote_codes"))
-    return raw.select(
+    rows = raw.select(
         clean("series_id").alias("series_id"), F.col("year").cast("int").alias("year"), clean("period").alias("period"),
         F.when(readable, best).alias("best"),
         F.when(~readable, F.struct(*[F.col(f"`{c}`") for c in raw.columns])).alias("rejected"),
         F.when(~readable, F.monotonically_increasing_id()).alias("reject"),
-    ).groupBy(*KEY, "reject").agg(
+    )
+    return deal(rows, raw.count(), *KEY, "reject").groupBy(*KEY, "reject").agg(
         F.min("best").alias("best"), F.first("rejected").alias("rejected"), F.count(F.lit(1)).alias("rows"))
 
 

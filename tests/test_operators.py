@@ -361,6 +361,12 @@ def test_load_counts_holds_no_rows_before_they_are_dealt_out(spark, capsys):
     assert "Aggregate" not in _before_shuffle(obs.load_counts(raw), capsys)
 
 
+def test_load_holds_no_rows_before_they_are_dealt_out(spark, capsys):
+    raw = spark.createDataFrame([("E1", 2010, "M01", "1.0", None)] * 3, OBS_SCHEMA)
+    plan = _before_shuffle(obs.settle(raw), capsys)
+    assert "Aggregate" not in plan and "Sort" not in plan
+
+
 def test_ridge_two_features_degenerate(spark):
     def fit(x1, x2, y):
         df = spark.createDataFrame(
